@@ -20,13 +20,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
+        offers = both.join(labels.select(F.col("id").alias("src"), F.col("label").alias("label")), "src").select(
+            F.col("dst").alias("id"), "label")
         best = offers.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (best.alias("a").join(best.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-                  .select(F.col("a.id").alias("id"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
+        hop = best.select(F.col("id").alias("_hid"), F.col("label").alias("_hlabel"))
+        jumped = (best.join(hop, best["label"] == hop["_hid"], "left")
+                  .select("id", F.least(F.col("label"), F.coalesce(F.col("_hlabel"), F.col("label"))).alias("label")))
         jumped = jumped.checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label"))
+        old = labels.select(F.col("id").alias("_oid"), F.col("label").alias("_olabel"))
+        changed = jumped.join(old, jumped["id"] == old["_oid"]).where(F.col("label") != F.col("_olabel"))
         labels = jumped
         if changed.isEmpty():
             break
