@@ -71,17 +71,33 @@ def write_open_closed(spark: SparkSession, snapshots: DataFrame, root: str) -> D
     return a.unionByName(o)
 
 
-def snapshot_write(spark: SparkSession, snapshots: DataFrame, path: str, staging_root: str) -> None:
+def snapshot_write(spark: SparkSession, snapshots: DataFrame, path: str, staging_root: str,
+                   database: str = "fire_incidents", table: str = "open_snapshots") -> None:
     """Store open fires per snapshot day, replacing only the days present in ``snapshots``.
 
-    Rerunning a day after late rows arrived rewrites that day from all its rows.
+    Rerunning a day after late rows arrived rewrites that day from all its rows;
+    a day whose fires are now all out is emptied.
     """
-    day = daily_versions(snapshot_messages(snapshots))
-    open_rows = day.where(~F.coalesce(F.col("status") == "out", F.lit(False)))
-    replace_partitions(spark, open_rows, path, staging_root, open_rows.schema if not storage.exists(spark, path)
-                       else spark.read.parquet(path).select(*STATE_COLUMNS).schema, "snapshot_date",
-                       prepare=lambda d: d.repartitionByRange(
-                           max(spark.sparkContext.defaultParallelism, 1), "snapshot_date", "fod_id"))
+    day = daily_versions(snapshot_messages(snapshots)).persist()
+    try:
+        open_rows = day.where(~F.coalesce(F.col("status") == "out", F.lit(False)))
+        written = set(distinct_values(day, "snapshot_date"))
+        kept = set(distinct_values(open_rows, "snapshot_date"))
+        schema = open_rows.schema
+        if kept:
+            replace_partitions(spark, open_rows, path, staging_root, schema, "snapshot_date",
+                               prepare=lambda d: d.repartitionByRange(
+                                   max(spark.sparkContext.defaultParallelism, 1), "snapshot_date", "fod_id"))
+        emptied = sorted(written - kept)
+        if emptied and storage.exists(spark, path):
+            name = register_table(spark, database, table, path, schema, "snapshot_date")
+            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields
+                              if f.name != "snapshot_date")
+            for d in emptied:
+                spark.sql(f"INSERT OVERWRITE {name} PARTITION (snapshot_date = DATE'{d.isoformat()}') "
+                          f"SELECT {nulls} FROM range(0)")
+    finally:
+        day.unpersist()
 
 
 def open_fires_per_day(snapshot_table: DataFrame) -> DataFrame:
