@@ -241,6 +241,9 @@ def run_job(spark: SparkSession, layout: MartLayout, name: str, **kwargs) -> Non
 
 def mart_refresh(spark: SparkSession, layout: MartLayout, jobs=JOBS, **kwargs) -> DataFrame:
     """Run the named jobs in dependency order; return the row count of each table."""
+    from cinderlake.session import tune
+
+    tune(spark)
     unknown = [j for j in jobs if j not in JOBS]
     if unknown:
         raise ValueError(f"unknown job(s) {unknown}; expected names from {', '.join(JOBS)}")
