@@ -2,7 +2,8 @@
 
 Labels come from the cause dimension through the attribute mart's cause code
 ('unknown' and unmatched codes are left out). Features never include a raw
-cause field. Fires whose numeric id is divisible by 5 are held out for
+cause field; the reporting unit is left out, since its many levels let the
+trees memorise small training sets. Fires whose numeric id is divisible by 5 are held out for
 scoring; the rest train a gradient-boosted tree model, which is saved so new
 fires can be scored later.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from cinderlake.functions.text import trim_ws
 from cinderlake.operators.joins import small_side
 
-CATEGORICAL = ["state", "unit_id", "size_class"]
+CATEGORICAL = ["state", "size_class"]
 NUMERIC = ["fire_year", "discovery_doy", "cont_doy", "log_size", "lat", "lon", "month", "duration", "records"]
 
 
@@ -50,8 +51,8 @@ def fit(train: DataFrame) -> PipelineModel:
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     stages.append(VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + NUMERIC, outputCol="features",
                                   handleInvalid="keep"))
-    stages.append(GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5,
-                                maxBins=1024, seed=7))
+    stages.append(GBTClassifier(labelCol="label", featuresCol="features", maxIter=50, maxDepth=2,
+                                stepSize=0.1, subsamplingRate=0.8, maxBins=128, seed=7))
     return Pipeline(stages=stages).fit(train)
 
 
