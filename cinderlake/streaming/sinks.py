@@ -82,6 +82,17 @@ def spread_by_partition(df: DataFrame, partition_col: str, spread_cols: Sequence
     return df.repartitionByRange(n, partition_col, *spread_cols)
 
 
+def absent_rows(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
+                scope: str | None = None) -> DataFrame:
+    """Rows of ``batch`` whose key the table at ``path`` lacks, reading only the ``scope`` values touched."""
+    if table_exists(spark, path):
+        target = spark.read.schema(schema).parquet(path)
+        if scope:
+            target = partition_scoped(target, scope, distinct_values(batch, scope))
+        batch = null_safe_anti_join(batch, target, keys)
+    return batch.select(*schema.fieldNames())
+
+
 def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                      schema: T.StructType, partition_col: str | None = None,
                      scope_col: str | None = None, sort_within: Sequence[str] = (),
@@ -92,15 +103,7 @@ def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, keys: Seq
     ``scope_col`` values) the batch touches, as typed literals so the scan
     prunes. Partitioned writes go through :func:`spread_by_partition`.
     """
-    scope = partition_col or scope_col
-    if table_exists(spark, path):
-        target = spark.read.schema(schema).parquet(path)
-        if scope:
-            target = partition_scoped(target, scope, distinct_values(batch, scope))
-        new_rows = null_safe_anti_join(batch, target, keys)
-    else:
-        new_rows = batch
-    new_rows = new_rows.select(*schema.fieldNames())
+    new_rows = absent_rows(spark, batch, path, keys, schema, partition_col or scope_col)
     writer = spread_by_partition(new_rows, partition_col, spread_cols) if partition_col else new_rows
     if sort_within:
         writer = writer.sortWithinPartitions(*sort_within)
