@@ -304,3 +304,91 @@ def q_split_log_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame
 def q_orphan_unit_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_unit_refs(load_table(spark, tables_dir, "fire_reports"),
                             load_table(spark, tables_dir, "reporting_units"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+
+_STATUS = "lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g'))"
+MESSAGES_SQL = f"""messages AS (
+  SELECT snapshot_id, fod_id, snapshot_date, revision, {_STATUS} AS status, acres, containment_pct, reported_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_id) AS k FROM incident_snapshots) WHERE k = 1)"""
+
+CURRENT_STATUS_SQL = f"""WITH {MESSAGES_SQL}
+SELECT fod_id, snapshot_date, revision, status, acres, containment_pct, reported_at,
+       CASE WHEN coalesce(status = 'out', false) THEN 'closed' ELSE 'open' END AS record_state
+FROM (SELECT *, row_number() OVER (PARTITION BY fod_id
+        ORDER BY snapshot_date DESC, revision DESC, reported_at DESC, snapshot_id DESC) AS rn FROM messages)
+WHERE rn = 1"""
+
+LATEST_ARCHIVE_SQL = f"""SELECT fod_id, snapshot_date, revision, status, acres, containment_pct, reported_at
+FROM ({CURRENT_STATUS_SQL})"""
+
+DAILY_OPEN_SNAPSHOTS_SQL = f"""WITH {MESSAGES_SQL}
+SELECT fod_id, snapshot_date, revision, status, acres, containment_pct, reported_at
+FROM (SELECT *, row_number() OVER (PARTITION BY fod_id, snapshot_date
+        ORDER BY revision DESC, reported_at DESC, snapshot_id DESC) AS rn FROM messages)
+WHERE rn = 1 AND NOT coalesce(status = 'out', false)"""
+
+OPEN_FIRES_PER_DAY_SQL = f"""SELECT snapshot_date, COUNT(*) AS open_fires FROM ({DAILY_OPEN_SNAPSHOTS_SQL}) GROUP BY 1"""
+
+ACRES_GROWTH_SQL = f"""WITH {MESSAGES_SQL},
+daily AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fod_id, snapshot_date
+            ORDER BY revision DESC, reported_at DESC, snapshot_id DESC) AS rn FROM messages) WHERE rn = 1)
+SELECT fod_id, snapshot_date, acres,
+       max(acres) OVER (PARTITION BY fod_id ORDER BY snapshot_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         AS max_acres_to_date
+FROM daily"""
+
+STATUS_AS_OF_SQL = f"""WITH {MESSAGES_SQL}
+SELECT fod_id, snapshot_date, revision, status, acres
+FROM (SELECT *, row_number() OVER (PARTITION BY fod_id
+        ORDER BY snapshot_date DESC, revision DESC, reported_at DESC, snapshot_id DESC) AS rn
+      FROM messages WHERE reported_at <= TIMESTAMP '2018-08-01 00:00:00')
+WHERE rn = 1"""
+
+LOG_EVENTS_SQL = """events AS (
+  SELECT * EXCLUDE (k) FROM (SELECT *, row_number() OVER (PARTITION BY log_id) AS k FROM incident_log) WHERE k = 1)"""
+
+FIRST_ARRIVAL_EVENTS_SQL = f"""WITH {LOG_EVENTS_SQL}
+SELECT log_id, fod_id, event_type, event_time, received_at, unit_id, acres, cause_code, detail FROM events"""
+
+EVENT_COUNTS_SQL = f"""WITH {LOG_EVENTS_SQL}
+SELECT CAST(event_time AS DATE) AS event_date, event_type, COUNT(*) AS events FROM events GROUP BY 1, 2"""
+
+EVENTS_BY_TYPE_SQL = f"""WITH {LOG_EVENTS_SQL}
+SELECT event_type, COUNT(*) AS rows, COUNT(DISTINCT fod_id) AS fires FROM events GROUP BY 1"""
+
+INCIDENT_DURATION_SQL = f"""WITH {LOG_EVENTS_SQL},
+per_fire AS (SELECT fod_id, min(event_time) FILTER (WHERE event_type = 'discovered') AS discovered_at,
+                    min(event_time) FILTER (WHERE event_type = 'contained') AS contained_at,
+                    min(event_time) FILTER (WHERE event_type = 'out') AS out_at
+             FROM events WHERE event_time IS NOT NULL GROUP BY 1)
+SELECT fod_id, discovered_at, contained_at, out_at,
+       (epoch_us(contained_at) - epoch_us(discovered_at)) / 3600000000.0 AS hours_to_containment
+FROM per_fire WHERE discovered_at IS NOT NULL"""
+
+EVENT_GAPS_SQL = f"""WITH {LOG_EVENTS_SQL}
+SELECT log_id, fod_id, event_type,
+       CAST(trunc((epoch_us(event_time) - epoch_us(lag(event_time) OVER (PARTITION BY fod_id
+             ORDER BY event_time, log_id))) / 1000000.0) AS BIGINT) AS gap_seconds
+FROM events WHERE event_time IS NOT NULL"""
+
+ORPHAN_UNIT_REFS_SQL = """SELECT NWCG_REPORTING_UNIT_ID AS unit_id, COUNT(*) AS rows, COUNT(DISTINCT FOD_ID) AS fires
+FROM fire_reports r WHERE NWCG_REPORTING_UNIT_ID IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM reporting_units u WHERE u.unit_id = r.NWCG_REPORTING_UNIT_ID)
+GROUP BY 1"""
+
+REFERENCE_SQL = {
+    "split_open_closed": CURRENT_STATUS_SQL,
+    "incident_archive_upsert": LATEST_ARCHIVE_SQL,
+    "snapshot_write": DAILY_OPEN_SNAPSHOTS_SQL,
+    "open_fires_per_day": OPEN_FIRES_PER_DAY_SQL,
+    "acres_growth_curve": ACRES_GROWTH_SQL,
+    "incident_status_as_of": STATUS_AS_OF_SQL,
+    "log_first_arrival_dedup": FIRST_ARRIVAL_EVENTS_SQL,
+    "log_event_counts_stream": EVENT_COUNTS_SQL,
+    "split_log_by_event_type": EVENTS_BY_TYPE_SQL,
+    "incident_duration_from_log": INCIDENT_DURATION_SQL,
+    "log_event_gaps": EVENT_GAPS_SQL,
+    "orphan_unit_refs": ORPHAN_UNIT_REFS_SQL,
+}
