@@ -278,9 +278,12 @@ def mart_backfill(spark: SparkSession, layout: MartLayout, target: MartLayout) -
         "FOD_ID", "FIRE_YEAR", "DISCOVERY_DOY", "CONT_DOY", "ExtractionDate", "reason",
         F.lit(0).cast("bigint").alias("batch_id"))
     quarantined.write.mode("errorifexists").partitionBy("batch_id").parquet(target.quarantine_path)
-    silver = first_arrivals(silver_candidates(parsed))
-    (spread_by_partition(silver, "DiscoveryDate", ["LATITUDE", "LONGITUDE"]).write.mode("errorifexists")
-     .partitionBy("DiscoveryDate").parquet(target.silver_path))
+    silver = first_arrivals(silver_candidates(parsed)).persist()
+    try:
+        (spread_by_partition(silver, "DiscoveryDate", ["LATITUDE", "LONGITUDE"]).write.mode("errorifexists")
+         .partitionBy("DiscoveryDate").parquet(target.silver_path))
+    finally:
+        silver.unpersist()
     gold = day_grain(read_silver(spark, target))
     gold.sortWithinPartitions("DiscoveryDate").write.mode("errorifexists").parquet(target.gold_path)
     register_table(spark, target.silver_db, "fires", target.silver_path, S.SILVER_SCHEMA, "DiscoveryDate")

@@ -2,7 +2,7 @@
 
 Surrogate keys are hashes of natural keys, so they are stable across rebuilds
 and need no lookup table. Dimensions are derived from the mart and the two
-small reference tables; the date dimension is generated from the fact's range.
+small dimension tables; the date dimension is generated from the fact's range.
 """
 
 from __future__ import annotations
