@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinderlake.llm.packing import pack_documents
+from cinderlake.llm.quality import judge_quality
 from cinderlake.llm.token_counts import count_tokens
 
 
@@ -20,3 +21,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into full training sequences of at most 2048 tokens."""
     return pack_documents(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality statistics and a verdict for every document; documents labelled good are the trusted ones."""
+    trusted = _table(spark, folder, "labels").where("quality = 1")
+    return judge_quality(_table(spark, folder, "documents"), trusted)
