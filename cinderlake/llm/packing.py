@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from cinderlake.llm.tokens import TextEncoder, tokenizer_path
+from cinderlake.llm.tokens import text_encoder, tokenizer_path
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "sequence_length long, step_group long")
@@ -133,7 +133,7 @@ def pack_documents(docs: DataFrame, longest: int = 2048, end_id: int = 1, step_s
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names_out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, names, held, made = TextEncoder(path), [], [], 0, [0, 0]
+        encoder, ids, names, held, made = text_encoder(path), [], [], 0, [0, 0]
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

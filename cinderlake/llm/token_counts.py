@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cinderlake.llm.tokens import PrefixCounter, tokenizer_path
+from cinderlake.llm.tokens import prefix_counter, tokenizer_path
 
 
 def count_tokens(docs: DataFrame, limit: int = 2048, tokenizer: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def count_tokens(docs: DataFrame, limit: int = 2048, tokenizer: str | None = Non
     path = tokenizer_path(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(path)
+        counter = prefix_counter(path)
         for batch in batches:
             rows: list[tuple[int, int, bool, int]] = []
             for text in batch.column(1):

@@ -56,7 +56,7 @@ class _Vocabulary:
 class TextEncoder(_Vocabulary):
     """Token ids of whole texts as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, capacity: int = 300_000):
+    def __init__(self, path: str, capacity: int = 600_000):
         super().__init__(path, capacity)
         vocab = self.spec["model"]["vocab"]
         self.ends = np.zeros(max(vocab.values()) + 1, bool)
@@ -105,7 +105,7 @@ class PrefixCounter(_Vocabulary):
     the counts at earlier positions, and no prefix is ever encoded again.
     """
 
-    def __init__(self, path: str, capacity: int = 300_000):
+    def __init__(self, path: str, capacity: int = 600_000):
         super().__init__(path, capacity)
         spec = self.spec
         self.special = [t["content"] for t in spec["added_tokens"]]
@@ -219,3 +219,15 @@ class PrefixCounter(_Vocabulary):
             if self.word_count(word[:end]) <= spare:
                 return start + end
         return start
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this process: its tasks share the words it has learnt."""
+    return TextEncoder(path)
+
+
+@lru_cache(maxsize=1)
+def prefix_counter(path: str) -> PrefixCounter:
+    """The counter of this process: its tasks share the words it has learnt."""
+    return PrefixCounter(path)
