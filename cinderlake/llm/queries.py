@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinderlake.llm.packing import pack_documents
 from cinderlake.llm.quality import judge_quality
+from cinderlake.llm.repeated_words import remove_repeated_words
 from cinderlake.llm.token_counts import count_tokens
 
 
@@ -27,3 +28,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality statistics and a verdict for every document; documents labelled good are the trusted ones."""
     trusted = _table(spark, folder, "labels").where("quality = 1")
     return judge_quality(_table(spark, folder, "documents"), trusted)
+
+
+def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once 20-word passages seen earlier are removed."""
+    return remove_repeated_words(_table(spark, folder, "documents")).drop("kept_text")

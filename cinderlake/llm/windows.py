@@ -5,7 +5,8 @@ words) occur more than once in a corpus. Comparing every window would move
 the corpus many times over, so consecutive windows are grouped into *runs* that
 share an anchor: the smallest hash among the ``gram``-symbol grams inside the
 window. The anchor depends on the window's content alone, so equal windows
-always lie in runs with equal anchors, wherever they occur.
+always lie in runs with equal anchors, wherever they occur. A run ends where the
+anchor's gram leaves the window, so no window repeats within a run.
 """
 
 from __future__ import annotations
@@ -72,13 +73,9 @@ def runs(symbols: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, np.nda
     _, down = _power(len(sums))
     grams = mix((sums[gram:] - sums[:-gram]) * down[: len(sums) - gram])
     anchors = sliding_min(grams, spread)
-    first = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
+    leaves = grams[: count - 1] == anchors[:-1]  # the anchor's first gram opens the window
+    first = np.flatnonzero(np.concatenate(([True], leaves | (anchors[1:] != anchors[:-1]))))
     size = np.diff(np.append(first, count))
-    if size.max() > spread:  # periodic text keeps one anchor for long: cut it
-        parts = -(-size // spread)
-        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        first = np.repeat(first, parts) + within * spread
-        size = np.diff(np.append(first, count))
     return first, size, anchors[first], span_hash(sums, first, first + size + width - 1)
 
 
