@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinderlake.llm.packing import pack_documents
 from cinderlake.llm.quality import judge_quality
+from cinderlake.llm.repeated_bytes import remove_repeated_bytes
 from cinderlake.llm.repeated_words import remove_repeated_words
 from cinderlake.llm.token_counts import count_tokens
 
@@ -33,3 +34,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once 20-word passages seen earlier are removed."""
     return remove_repeated_words(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once each byte of a repeated 200-byte string is removed."""
+    return remove_repeated_bytes(_table(spark, folder, "documents")).drop("kept")
