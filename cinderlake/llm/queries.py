@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinderlake.llm.mixing import mix_sources
+from cinderlake.llm.nearest import top_inner_products
 from cinderlake.llm.packing import pack_documents
 from cinderlake.llm.quality import judge_quality
 from cinderlake.llm.repeated_bytes import remove_repeated_bytes
@@ -39,3 +41,13 @@ def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFr
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once each byte of a repeated 200-byte string is removed."""
     return remove_repeated_bytes(_table(spark, folder, "documents")).drop("kept")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents mixed so that large sources weigh less, by the square root of their size."""
+    return mix_sources(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best inner products for every hundredth embedding, over all embeddings."""
+    return top_inner_products(_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
