@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinderlake.llm.mixing import mix_sources
+from cinderlake.llm.near_duplicates import near_duplicate_groups
 from cinderlake.llm.nearest import top_inner_products
 from cinderlake.llm.packing import pack_documents
 from cinderlake.llm.quality import judge_quality
@@ -51,3 +52,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products for every hundredth embedding, over all embeddings."""
     return top_inner_products(_table(spark, folder, "embeddings"), "vec_id % 100 = 0")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, at a similarity of 0.8 on five-word shingles."""
+    return near_duplicate_groups(_table(spark, folder, "documents"))

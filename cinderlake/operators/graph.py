@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(id)``, ``edges(src, dst)`` with long ids -> ``(id, component)``; component = min id."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.select(F.col("id").alias("src"), F.col("label").alias("label")), "src").select(
             F.col("dst").alias("id"), "label")
         best = offers.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("id").alias("_hid"), F.col("label").alias("_hlabel"))
-        jumped = (best.join(hop, best["label"] == hop["_hid"], "left")
+        hop = best.select(F.bitwise_not("id").alias("_hid"), F.col("label").alias("_hlabel"))
+        # keys of their own: both sides are shuffled, so Spark can split a label that many nodes carry
+        jumped = (best.join(hop, F.bitwise_not(best["label"]) == hop["_hid"], "left")
                   .select("id", F.least(F.col("label"), F.coalesce(F.col("_hlabel"), F.col("label"))).alias("label")))
         jumped = jumped.checkpoint()
         old = labels.select(F.col("id").alias("_oid"), F.col("label").alias("_olabel"))
