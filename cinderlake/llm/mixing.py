@@ -34,9 +34,11 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, epochs:
     else:
         given = weights.groupBy(F.col("source").alias("_source")).agg(F.max("weight").cast("double").alias("weight"))
         sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("_source")), "left").select("source", "size", "weight")
-    totals = sizes.agg(F.sum("size").alias("all_size"), F.sum(F.when(F.col("size") > 0, F.col("weight"))).alias("all_weight"))
+    sizes = sizes.checkpoint()
+    all_size = sizes.agg(F.sum("size")).scalar()
+    all_weight = sizes.agg(F.sum(F.when(F.col("size") > 0, F.col("weight")))).scalar()
     rate = F.lit(epochs) * F.col("all_size") * F.coalesce("weight", F.lit(0.0)) / (F.col("all_weight") * F.col("size"))
-    rated = sizes.crossJoin(F.broadcast(totals)).select(
+    rated = sizes.withColumns({"all_size": all_size, "all_weight": all_weight}).select(
         "source", "size", F.when((F.col("size") > 0) & (F.col("all_weight") > 0), rate).otherwise(0.0).alias("rate"))
     rated = rated.withColumn("draws", F.greatest(F.ceil(F.col("rate") / _LARGEST_DRAW), F.lit(1)).cast("int"))
     mean = F.col("rate") / F.col("draws")

@@ -83,11 +83,12 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16
             .select(F.transform("c", lambda x: F.log((x["good"] + weight) / (x["seen"] * F.col("share") + weight))).alias("ratios")))
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2, buckets: int = 1 << 16) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2, buckets: int = 1 << 16,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """``docs(doc_id, text)`` -> one row per row with its statistics, score and verdict.
 
     Columns: ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, kept, score``. Texts under 50 words, or with more than half of
+    base_failed, kept, score``, then the columns of ``docs`` named in ``carry``. Texts under 50 words, or with more than half of
     their words in repeated three-word windows, fail at once; null and empty texts
     do so too. Without trusted documents all scores are zero and only those rules decide.
     """
@@ -103,8 +104,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2,
             (total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))).alias("score"))
 
     hashes = F.transform(_words(text), lambda w: F.xxhash64(w))
-    found = docs.select("doc_id", "text").withColumn("model", ratios.scalar()).select(
-        "doc_id",
+    found = docs.select("doc_id", "text", *carry).withColumn("model", ratios.scalar()).select(
+        "doc_id", *carry,
         F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SIGNS, ""))).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
@@ -112,4 +113,4 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.2,
     failed = (F.col("found.n_words") < 50) | (100 * F.col("found.n_repeat_words") > 50 * F.col("found.n_words"))
     return found.select(
         "doc_id", "found.n_words", "word_chars", "n_symbols", "n_dup_lines", "found.n_repeat_words",
-        failed.alias("base_failed"), (~failed & (F.col("found.score") >= threshold)).alias("kept"), "found.score")
+        failed.alias("base_failed"), (~failed & (F.col("found.score") >= threshold)).alias("kept"), "found.score", *carry)

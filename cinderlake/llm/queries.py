@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinderlake.llm.language import identify_languages, learn_languages
 from cinderlake.llm.mixing import mix_sources
 from cinderlake.llm.near_duplicates import near_duplicate_groups
 from cinderlake.llm.nearest import top_inner_products
@@ -12,6 +14,7 @@ from cinderlake.llm.quality import judge_quality
 from cinderlake.llm.repeated_bytes import remove_repeated_bytes
 from cinderlake.llm.repeated_words import remove_repeated_words
 from cinderlake.llm.token_counts import count_tokens
+from cinderlake.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +60,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, at a similarity of 0.8 on five-word shingles."""
     return near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; the network never sees the labels of one third of them."""
+    docs = _table(spark, folder, "documents")
+    network = learn_languages(docs.where(_fold(3) != 1))
+    return identify_languages(docs, network).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; the machine never sees the labels of one fifth of them."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_fold(5) != 0).select("doc_id", "toxic")
+    machine = learn_toxicity(docs.join(labels, "doc_id"))
+    return score_toxicity(docs, machine).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")

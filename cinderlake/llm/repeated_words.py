@@ -15,8 +15,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cinderlake.llm.repeats import _text, covered, repeated_windows
+from cinderlake.llm.repeats import _text, covered, ranges, repeated_windows
 from cinderlake.llm.windows import word_symbols
 
 
@@ -31,13 +32,24 @@ def deep_nodes(symbols: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[n
     return suffixes, node
 
 
-def remove_repeated_words(docs: DataFrame, width: int = 20, gram: int = 8) -> DataFrame:
+def cut_words(text: bytes, start: np.ndarray, end: np.ndarray, gone: np.ndarray) -> bytes:
+    """The text without the words marked ``gone`` and the white space behind them."""
+    ends = np.append(start[1:], len(text))
+    kept, at = [], 0
+    for a, b in zip(*ranges(gone)):
+        kept.append(text[at:start[a]])
+        at = int(ends[b - 1])
+    return b"".join(kept) + text[at:]
+
+
+def remove_repeated_words(docs: DataFrame, width: int = 20, gram: int = 8, carry: tuple[str, ...] = ()) -> DataFrame:
     """``docs(doc_id, text)`` -> ``(doc_id, n_words, n_removed, kept_sha256, kept_text)``, one row per row.
 
     Every window of ``width`` words that also starts earlier in the corpus (in a
-    smaller ``doc_id``, or before in the same document) loses its words. The kept
-    words are joined by single blanks. Words are split at ASCII white space. Null
-    and empty texts have no words. ``doc_id`` is taken to be unique: rows that
+    smaller ``doc_id``, or before in the same document) loses its words. The hash is
+    that of the kept words, joined by single blanks; ``kept_text`` keeps their white
+    space, so a text without repeats stays as it is. The columns named in ``carry``
+    follow. Words are split at ASCII white space. Null and empty texts have no words. ``doc_id`` is taken to be unique: rows that
     share id and text are treated alike, and rows without an id are kept whole.
     """
     def settle(pieces: list[np.ndarray], doc: np.ndarray, start: np.ndarray, copies: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -66,15 +78,17 @@ def remove_repeated_words(docs: DataFrame, width: int = 20, gram: int = 8) -> Da
                 gone = covered(len(start), width, windows or [])
                 data = raw.tobytes()
                 kept = b" ".join([data[a:b] for a, b in zip(start[~gone].tolist(), end[~gone].tolist())])
-                rows.append((len(start), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()))
+                rows.append((len(start), int(gone.sum()), hashlib.sha256(kept).hexdigest(), cut_words(data, start, end, gone).decode()))
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds))],
-                ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
+                [batch.column(0), *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)), *batch.columns[3:]],
+                schema.names)
 
+    schema = StructType([StructField("doc_id", LongType()), StructField("n_words", LongType()), StructField("n_removed", LongType()),
+                         StructField("kept_sha256", StringType()), StructField("kept_text", StringType()), *(docs.schema[c] for c in carry)])
     repeats = repeated_windows(docs, True, width, gram, settle, keep_first=True)
-    return (docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").join(repeats, "doc_id", "left")
-            .mapInArrow(rest, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"))
+    return (docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text", *carry).join(repeats, "doc_id", "left")
+            .select("doc_id", "text", "windows", *carry).mapInArrow(rest, schema))
 
 
 def _groups(keys: np.ndarray, values: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
