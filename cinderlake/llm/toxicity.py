@@ -68,7 +68,7 @@ def telling_terms(found: list[np.ndarray], truth: np.ndarray, buckets: int, most
 
 
 def train_machine(found: list[np.ndarray], truth: np.ndarray, buckets: int, most: int = 4096, factors: int = 4,
-                  passes: int = 30, batch: int = 256, rate: float = 0.05, decay: float = 1e-4, seed: int = 0) -> FactorizationMachine:
+                  steps: int = 2400, batch: int = 256, rate: float = 0.05, decay: float = 1e-4, seed: int = 0) -> FactorizationMachine:
     """Fit weights and vectors to the sets of terms by logistic loss, with adaptive steps."""
     share = float(np.clip(truth.mean(), 1e-3, 1 - 1e-3)) if len(truth) else 0.5
     base = np.array(np.log(share / (1 - share)))
@@ -79,7 +79,7 @@ def train_machine(found: list[np.ndarray], truth: np.ndarray, buckets: int, most
     weight, vectors = np.zeros(len(terms), np.float32), rng.normal(0, 0.01, (len(terms), factors)).astype(np.float32)
     slots = [np.flatnonzero(np.isin(terms, f, assume_unique=True)) for f in found]
     past = [np.full_like(w, 1e-2) for w in (weight, vectors, base)]
-    for _ in range(passes):
+    for _ in range(-(-steps // -(-len(found) // batch))):
         order = rng.permutation(len(found))
         for rows in np.split(order, range(batch, len(order), batch)):
             x = np.zeros((len(rows), len(terms)), np.float32)
