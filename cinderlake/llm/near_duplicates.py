@@ -8,10 +8,10 @@ its earliest dart. Two documents then agree in a coordinate with a probability e
 to their weighted Jaccard similarity. The number of darts a document needs depends on
 the signature's length and not on its own, so long texts cost little.
 
-Bands of coordinates give buckets. Each bucket member is compared exactly with the
-bucket's leader, not with every member. Members that differ from their leader are
-compared among themselves if they are few, and else go on to a next round.
-Similar documents are linked, and groups are the connected components.
+Bands of coordinates give buckets. Each bucket member is first compared exactly with
+the bucket's leader, and similar documents are linked into groups. That settles all
+buckets whose members then share a group. In the others, members of different
+groups are compared as well, by matrix products over blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -101,14 +101,48 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(one, two).sum() / max(1, np.maximum(one, two).sum()))
 
 
+def similar_pairs(sets: list[np.ndarray], least: float, width: int = 4096) -> np.ndarray:
+    """A matrix that tells which of the lists have at least the given similarity."""
+    size = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), size)
+    element = np.concatenate(sets).astype(np.uint64)
+    order = np.lexsort((element, owner))
+    fresh = np.concatenate(([True], (element[order][1:] != element[order][:-1]) | (owner[order][1:] != owner[order][:-1])))
+    at = np.arange(len(order))
+    repeat = at - np.maximum.accumulate(np.where(fresh, at, 0))  # a second occurrence is an element of its own
+    _, column, seen = np.unique(element[order] << np.uint64(32) | repeat.astype(np.uint64), return_inverse=True, return_counts=True)
+    shared = seen > 1
+    column, row = (np.cumsum(shared) - 1)[column[shared[column]]], owner[order][shared[column]]
+    common = np.zeros((len(sets), len(sets)))
+    for low in range(0, int(shared.sum()), width):
+        here = (column >= low) & (column < low + width)
+        part = np.zeros((len(sets), width), np.float32)
+        part[row[here], column[here] - low] = 1
+        common += part @ part.T
+    return common / np.maximum(size[:, None] + size[None] - common, 1) >= least
+
+
+def _links(rows: list[tuple], least: float) -> pa.RecordBatch:
+    """As few links as join the groups of similar rows (key, unit, id, group, elements)."""
+    ids, group = np.array([r[2] for r in rows]), np.array([r[3] for r in rows])
+    out: list[tuple[int, int]] = []
+    if (group != group[0]).any():
+        for k, same in enumerate(similar_pairs([np.frombuffer(r[4].as_buffer(), "<u4") for r in rows], least)):
+            near = np.flatnonzero(same & (group != group[k]))
+            for other, first in zip(*np.unique(group[near], return_index=True)):
+                out.append((int(ids[k]), int(ids[near[first]])))
+                group[group == other] = group[k]
+    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], ["src", "dst"])
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = 0.8, shingle: int = 5, bands: int = 30, rows: int = 6,
-                          most_together: int = 100) -> DataFrame:
+                          most_together: int = 1000) -> DataFrame:
     """``docs(doc_id, text)`` -> ``(doc_id, group_id, copy_of)``, one row per row.
 
     ``group_id`` is the smallest ``doc_id`` of the group, and ``copy_of`` the smallest one
     with exactly the same words. Documents are linked from a weighted Jaccard similarity of
     ``least`` on; with the defaults, a pair at 0.8 is missed about once in ten thousand.
-    At most ``most_together`` documents of a bucket are compared in one task.
+    A bucket of more than ``most_together`` documents is compared in several tasks.
     Null and blank texts have no words and stay alone. Rows without an id are left out.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,58 +184,51 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8, shingle: int = 5,
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             same = [similarity(*(np.frombuffer(x.as_buffer(), "<u4") for x in pair)) >= least for pair in zip(batch.column(2), batch.column(3))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(same, pa.bool_())], ["id", "leader", "same"])
+            yield pa.RecordBatch.from_arrays([batch.column(k).filter(pa.array(same, pa.bool_())) for k in (0, 1)], ["src", "dst"])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links that join different groups, for one unit of rows after the other."""
+        held: list[tuple] = []
+        for batch in batches:
+            for row in zip(*(batch.column(k).to_pylist() for k in range(4)), batch.column(4)):
+                if held and row[:2] != held[0][:2]:
+                    yield _links(held, least)
+                    held = []
+                held.append(row)
+        if held:
+            yield _links(held, least)
 
     elements = (docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(left.select("id").distinct(), "id", "left_semi")
                 .dropDuplicates(["id"]).mapInArrow(sets, "id long, elements binary").checkpoint())
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links within small buckets; a member is compared with those it is not yet grouped with."""
-        names, held, bucket = ["src", "dst"], [], None
-
-        def found() -> pa.RecordBatch:
-            group, out = list(range(len(held))), []
-            for i, (one, own) in enumerate(held):
-                for k in range(i):
-                    if group[k] != group[i] and similarity(own, held[k][1]) >= least:
-                        out.append((held[k][0], one))
-                        group = [group[k] if g == group[i] else g for g in group]
-            return pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], names)
 
-        for batch in batches:
-            for key, one, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if key != bucket and held:
-                    if len(held) > 1:
-                        yield found()
-                    held = []
-                bucket = key
-                held.append((one, np.frombuffer(own.as_buffer(), "<u4")))
-        if len(held) > 1:
-            yield found()
-
-    links = None
-    while not left.isEmpty():
-        leaders = left.groupBy("bucket").agg(F.expr("min_by(id, xxhash64(id))").alias("leader"))
-        led = left.select("id", F.bitwise_not("bucket").alias("key")).join(
-            leaders.select(F.bitwise_not("bucket").alias("key"), "leader"), "key").where("id != leader").checkpoint()
-        judged = (led.select("id", "leader").distinct().join(elements, "id").withColumnRenamed("elements", "own")
-                  .join(elements.select(F.col("id").alias("leader"), "elements"), "leader")
-                  .select("id", "leader", "own", "elements").mapInArrow(compare, "id long, leader long, same boolean").checkpoint())
-        found = judged.where("same").select(F.col("id").alias("src"), F.col("leader").alias("dst"))
-        apart = (led.join(judged.where("NOT same").select("id", "leader"), ["id", "leader"], "left_semi")
-                 .select("id", F.bitwise_not("key").alias("bucket")).checkpoint())
-        sized = apart.select("*", F.bitwise_not("bucket").alias("key")).join(
-            apart.groupBy("bucket").count().where("count > 1").select(F.bitwise_not("bucket").alias("key"), "count"), "key").checkpoint()
-        few = (sized.where(F.col("count") <= most_together).select("bucket", "id").join(elements, "id").select("bucket", "id", "elements")
-               .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link, "src long, dst long"))
-        found = found.unionByName(few.distinct()).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        left = sized.where(F.col("count") > most_together).select("id", "bucket")
+    leaders = left.groupBy("bucket").agg(F.expr("min_by(id, xxhash64(id))").alias("leader"))
+    led = left.select("id", F.bitwise_not("bucket").alias("key")).join(
+        leaders.select(F.bitwise_not("bucket").alias("key"), "leader"), "key").where("id != leader").select("id", "leader").distinct()
+    links = (led.join(elements, "id").withColumnRenamed("elements", "own")
+             .join(elements.select(F.col("id").alias("leader"), "elements"), "leader")
+             .select("id", "leader", "own", "elements").mapInArrow(compare, "src long, dst long").checkpoint())
+
+    star = links.groupBy(F.col("src").alias("id")).agg(F.expr("min_by(dst, xxhash64(dst))").alias("center"))
+    stars = star.join(star.select(F.col("id").alias("center"), F.col("center").alias("far")), "center", "left").select(
+        "id", F.coalesce("far", "center").alias("component"))  # parts of groups, found without a search: they only spare comparisons
+    grouped = left.join(stars, "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("component"))
+    unsettled = (grouped.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("id") / 2.0 ** 20).alias("content"),
+                                               F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low != high").groupBy("n", "content").agg(F.min("bucket").alias("bucket")))  # equal buckets of several bands count once
+    blocks = F.when(F.col("n") > most_together, F.ceil(2 * F.col("n") / most_together)).otherwise(1).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("own")) | (F.col("blocks") == 1))
+    units = (grouped.select("id", "component", F.bitwise_not("bucket").alias("key"))
+             .join(unsettled.select(F.bitwise_not("bucket").alias("key"), blocks.alias("blocks")), "key")
+             .withColumn("own", own).withColumn("other", F.explode(others))
+             .select("id", "component", "key", (F.greatest("own", "other") * F.col("blocks").cast("long") + F.least("own", "other")).alias("unit")))
+    more = (units.join(elements, "id").select("key", "unit", "id", "component", "elements")
+            .repartition("key", "unit").sortWithinPartitions("key", "unit").mapInArrow(settle, "src long, dst long"))
+    links = links.unionByName(more).checkpoint()
 
     members = signed.select("doc_id", F.bitwise_not("one").alias("key"), "two").join(
         texts.select(F.bitwise_not("one").alias("key"), "two", F.col("doc_id").alias("copy_of")), ["key", "two"], "left")
     members = members.select("doc_id", F.coalesce("copy_of", "doc_id").alias("copy_of"))
-    if links is None:
-        return members.select("doc_id", F.col("copy_of").alias("group_id"), "copy_of")
     nodes = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(nodes, links).select(F.col("id").alias("copy_of"), "component")
     return members.join(groups, "copy_of", "left").select("doc_id", F.coalesce("component", "copy_of").alias("group_id"), "copy_of")
