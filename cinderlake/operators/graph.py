@@ -22,15 +22,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         offers = both.join(labels.select(F.col("id").alias("src"), F.col("label").alias("label")), "src").select(
             F.col("dst").alias("id"), "label")
-        best = offers.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
+        best = (offers.withColumn("old", F.lit(None).cast("long")).unionByName(labels.withColumn("old", F.col("label")))
+                .groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old")))
         hop = best.select(F.bitwise_not("id").alias("_hid"), F.col("label").alias("_hlabel"))
         # keys of their own: both sides are shuffled, so Spark can split a label that many nodes carry
         jumped = (best.join(hop, F.bitwise_not(best["label"]) == hop["_hid"], "left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("_hlabel"), F.col("label"))).alias("label")))
+                  .select("id", F.least(F.col("label"), F.coalesce(F.col("_hlabel"), F.col("label"))).alias("label"), "old"))
         jumped = jumped.checkpoint()
-        old = labels.select(F.col("id").alias("_oid"), F.col("label").alias("_olabel"))
-        changed = jumped.join(old, jumped["id"] == old["_oid"]).where(F.col("label") != F.col("_olabel"))
-        labels = jumped
-        if changed.isEmpty():
+        labels = jumped.select("id", "label")
+        if jumped.where("label != old").isEmpty():
             break
     return labels.withColumnRenamed("label", "component")
