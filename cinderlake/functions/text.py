@@ -58,7 +58,6 @@ def path_part(path, index: int) -> Column:
 
 
 def path_from(path, marker: str) -> Column:
-    """The part of a path from the first occurrence of ``marker`` on, NULL if absent."""
+    """The part of a path from the last occurrence of ``marker`` on, NULL if absent."""
     p = _col(path)
-    pos = F.instr(p, marker)
-    return F.when(pos > 0, F.substr(p, pos))
+    return F.when(p.contains(marker), F.concat(F.lit(marker), F.substring_index(p, marker, -1)))

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def walk_to_root(nodes: DataFrame, id_col: str = "unit_id", parent_col: str = "parent_unit_id",
-                 max_iterations: int = 10_000) -> DataFrame:
+def walk_to_root(nodes: DataFrame, id_col: str = "unit_id", parent_col: str = "parent_unit_id") -> DataFrame:
     """Per node: root_id, depth, path (ids from the root down, '/'-joined) and broken."""
     parents = nodes.select(F.col(id_col).alias("_cur"), F.col(parent_col).alias("_p"))
     ids = nodes.select(F.col(id_col).alias("_p"), F.lit(True).alias("_known"))
     state = nodes.select(F.col(id_col).alias("node"), F.col(id_col).alias("_cur"),
                          F.array(F.col(id_col)).alias("_path"), F.lit(0).alias("depth"),
                          F.lit(False).alias("broken"), F.lit(False).alias("_done"))
-    for _ in range(max_iterations):
+    while True:
         done = state.where("_done")
         active = state.where("NOT _done").join(parents, "_cur", "left").join(ids, "_p", "left")
         stop_root = F.col("_p").isNull()

@@ -33,12 +33,3 @@ def partition_scoped(target: DataFrame, col: str, values: Sequence) -> DataFrame
     if len(vals) != len(values):
         cond = cond | F.col(col).isNull()
     return target.where(cond)
-
-
-def small_side(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` when it is proven small (counted), else leave the join to Spark.
-
-    Dimensions such as units and cause codes pass the check; a side that grows
-    with the data beyond ``max_rows`` is shuffled instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

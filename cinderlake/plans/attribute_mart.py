@@ -20,7 +20,7 @@ from cinderlake.plans import schemas as S
 from cinderlake.plans.layout import MartLayout
 from cinderlake.sources.files import table_batch_scan, table_stream_scan
 from cinderlake.streaming.catalog import register_table
-from cinderlake.streaming.replace import replace_partitions
+from cinderlake.streaming.replace import recover_staged, replace_partitions
 from cinderlake.streaming.sinks import distinct_values, drain_available, micro_batch_sink
 
 ATTRIBUTE_INPUT = ["FOD_ID", "NWCG_REPORTING_UNIT_ID", "STATE", "FIRE_YEAR", "DISCOVERY_DOY", "CONT_DOY",
@@ -66,11 +66,12 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, layout: MartLayout, buck
         touched = distinct_values(incoming, "bucket")
         if not touched:
             return
+        recover_staged(spark, layout.attributes_path, layout.attributes_staging, STORED_SCHEMA, "bucket")
         current = table_batch_scan(spark, layout.attributes_path, STORED_SCHEMA).where(F.col("bucket").isin(touched))
         merged = first_per_key(current.unionByName(incoming).drop("bucket"), ["FOD_ID"],
                                ["ExtractionDate", "cont_doy", "fire_size"], descending=True)
         replace_partitions(spark, with_bucket(merged, buckets), layout.attributes_path, layout.attributes_staging,
-                           STORED_SCHEMA, "bucket", prepare=lambda d: d.repartition("bucket"))
+                           STORED_SCHEMA, "bucket", prepare=lambda d: d.repartitionByRange("bucket", "FOD_ID"))
     finally:
         incoming.unpersist()
 

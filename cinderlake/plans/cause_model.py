@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinderlake.functions.text import trim_ws
-from cinderlake.operators.joins import small_side
 
 CATEGORICAL = ["state", "size_class"]
 NUMERIC = ["fire_year", "discovery_doy", "cont_doy", "log_size", "lat", "lon", "month", "duration", "records"]
@@ -39,7 +38,7 @@ def cause_features(attributes: DataFrame, silver: DataFrame) -> DataFrame:
 
 def labelled(features: DataFrame, causes: DataFrame) -> DataFrame:
     c = causes.select("cause_code", "cause_class").where(F.col("cause_class").isin("natural", "human"))
-    return features.join(small_side(c), "cause_code").withColumn(
+    return features.join(c, "cause_code").withColumn(
         "label", F.when(F.col("cause_class") == "natural", 1.0).otherwise(0.0))
 
 

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinderlake import storage
 from cinderlake.functions.dates import is_valid_day
-from cinderlake.functions.text import lenient_int
+from cinderlake.functions.text import lenient_int, trim_ws
 from cinderlake.operators.dedup import first_per_key
 from cinderlake.operators.transforms import explode_days, file_lineage, rename_projection, required_fields
 from cinderlake.plans import schemas as S
@@ -26,6 +27,7 @@ from cinderlake.plans.layout import MartLayout
 from cinderlake.sources.files import day_folder_glob, table_stream_scan, tsv_stream_scan
 from cinderlake.streaming.catalog import register_table
 from cinderlake.streaming.compaction import compact_table
+from cinderlake.streaming.replace import recover_staged
 from cinderlake.streaming.sinks import (
     drain_available,
     insert_if_absent,
@@ -38,25 +40,22 @@ from cinderlake.streaming.sinks import (
 # ---------------------------------------------------------------- bronze
 
 def bronze_stream(spark: SparkSession, layout: MartLayout, previous_days: int | None = None,
-                  as_of: str | None = None, schema=S.RAW_SCHEMA, max_files_per_trigger: int | None = None,
-                  max_file_age: str | None = None) -> DataFrame:
+                  as_of: str | None = None, schema=S.RAW_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw lines with lineage: the raw fields, then ExtractionDate and FileSource."""
     path = day_folder_glob(layout.fires_dir, previous_days, as_of)
-    raw = tsv_stream_scan(spark, path, schema, max_files_per_trigger=max_files_per_trigger,
-                          max_file_age=max_file_age)
+    raw = tsv_stream_scan(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return file_lineage(raw).select(*schema.fieldNames(), *S.LINEAGE_FIELDS)
 
 
 def bronze_ingest(spark: SparkSession, layout: MartLayout, previous_days: int | None = None,
-                  as_of: str | None = None, timeout_s: float | None = None,
-                  max_file_age: str | None = None) -> None:
+                  as_of: str | None = None, timeout_s: float | None = None) -> None:
     """Append every unseen raw file to bronze, partitioned by ExtractionDate, and register it.
 
     ``previous_days``/``as_of`` restrict the listing to a look-back window of
     day folders; the checkpoint is shared with unrestricted runs, so a later
     full run adds exactly the other folders.
     """
-    stream = bronze_stream(spark, layout, previous_days, as_of, max_file_age=max_file_age)
+    stream = bronze_stream(spark, layout, previous_days, as_of)
     drain_available(partitioned_append_sink(stream, layout.bronze_path, layout.bronze_checkpoint,
                                             ["ExtractionDate"]), timeout_s)
     register_table(spark, layout.bronze_db, "fires", layout.bronze_path, S.BRONZE_SCHEMA, "ExtractionDate")
@@ -139,7 +138,11 @@ def cleanse_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout:
 
 def silver_cleanse(spark: SparkSession, layout: MartLayout, max_files_per_trigger: int | None = None,
                    timeout_s: float | None = None, compact: bool = True) -> None:
-    """Cleanse new bronze rows into silver, register silver, then compact it."""
+    """Cleanse new bronze rows into silver, register silver, then compact it.
+
+    A compaction that an earlier run left half applied is finished first.
+    """
+    recover_staged(spark, layout.silver_path, layout.silver_staging, S.SILVER_SCHEMA, "DiscoveryDate")
     stream = table_stream_scan(spark, layout.bronze_path, S.BRONZE_SCHEMA, max_files_per_trigger)
     stream = required_fields(stream.select(*S.SILVER_INPUT), S.REQUIRED_FIELDS)
 
@@ -197,7 +200,11 @@ def expand_batch(spark: SparkSession, batch: DataFrame, layout: MartLayout) -> N
 
 def gold_day_grain(spark: SparkSession, layout: MartLayout, timeout_s: float | None = None,
                    compact: bool = True) -> None:
-    """Expand new silver rows into gold, register gold, then compact it."""
+    """Expand new silver rows into gold, register gold, then compact it.
+
+    A compaction that an earlier run left half applied is finished first.
+    """
+    recover_staged(spark, layout.gold_path, layout.gold_staging, S.GOLD_SCHEMA, None)
     stream = table_stream_scan(spark, layout.silver_path, S.SILVER_SCHEMA, ignore_missing_files=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -297,10 +304,10 @@ def typed_ingest(spark: SparkSession, layout: MartLayout, path: str, checkpoint:
                  timeout_s: float | None = None) -> None:
     """Bronze ingestion reading the certain fields typed (ids as bigint, Julian days and size as double).
 
-    A value that does not parse becomes NULL; the row is kept.
+    White space around a typed value is ignored. One that does not parse becomes NULL; the row is kept.
     """
-    schema = S.typed_raw_schema()
-    stream = bronze_stream(spark, layout, schema=schema)
+    typed = {f.name: trim_ws(F.col(f.name)).try_cast(f.dataType) for f in S.typed_raw_schema() if f.dataType != T.StringType()}
+    stream = bronze_stream(spark, layout).withColumns(typed)
     drain_available(partitioned_append_sink(stream, path, checkpoint, ["ExtractionDate"]), timeout_s)
 
 
@@ -308,7 +315,7 @@ def widened_scan(spark: SparkSession, layout: MartLayout) -> DataFrame:
     """Raw files under the widened schema: older files, lacking the added field, read it as NULL."""
     from cinderlake.sources.files import day_folder_glob
 
-    raw = (spark.read.schema(S.WIDE_RAW_SCHEMA).option("sep", "\t").option("header", True)
+    raw = (spark.read.schema(S.WIDE_RAW_SCHEMA).option("sep", "\t").option("header", True).option("quote", "")
            .csv(day_folder_glob(layout.fires_dir)))
     return file_lineage(raw).select(*S.WIDE_BRONZE_COLUMNS)
 
@@ -322,8 +329,6 @@ def consume_new_silver(spark: SparkSession, layout: MartLayout, consumer_root: s
     Silver files rewritten by compaction are redelivered by the file source; the
     reader keeps each silver key once, so they add nothing.
     """
-    from pyspark.sql import types as T
-
     schema = T.StructType(S.SILVER_SCHEMA.fields + [T.StructField("drain_id", T.LongType(), True)])
     path = f"{consumer_root}/data"
     stream = table_stream_scan(spark, layout.silver_path, S.SILVER_SCHEMA, ignore_missing_files=True)

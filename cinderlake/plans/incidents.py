@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from cinderlake import storage
 from cinderlake.functions.text import trim_ws
 from cinderlake.operators.dedup import first_per_key
-from cinderlake.operators.joins import small_side
 from cinderlake.sources.files import table_batch_scan, table_stream_scan
 from cinderlake.sources.tables import load_table
 from cinderlake.streaming.catalog import register_table
-from cinderlake.streaming.replace import replace_partitions
+from cinderlake.streaming.replace import recover_staged, replace_partitions
 from cinderlake.streaming.sinks import (
     distinct_values,
     drain_available,
@@ -132,10 +131,11 @@ def archive_upsert(spark: SparkSession, batch: DataFrame, path: str, staging_roo
         if not touched:
             return
         schema = incoming.schema
+        recover_staged(spark, path, staging_root, schema, "bucket")
         current = table_batch_scan(spark, path, schema).where(F.col("bucket").isin(touched))
         merged = first_per_key(current.unionByName(incoming), ["fod_id"], VERSION_ORDER, descending=True)
         replace_partitions(spark, merged, path, staging_root, schema, "bucket",
-                           prepare=lambda d: d.repartition("bucket"))
+                           prepare=lambda d: d.repartitionByRange("bucket", "fod_id"))
     finally:
         incoming.unpersist()
 
@@ -175,8 +175,7 @@ def incident_duration_from_log(log: DataFrame) -> DataFrame:
 
     per_fire = e.groupBy("fod_id").agg(first("discovered").alias("discovered_at"),
                                        first("contained").alias("contained_at"), first("out").alias("out_at"))
-    hours = (F.unix_micros(F.col("contained_at").cast("timestamp"))
-             - F.unix_micros(F.col("discovered_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = F.timestamp_diff("MICROSECOND", "discovered_at", "contained_at") / F.lit(3_600_000_000.0)
     return per_fire.where(F.col("discovered_at").isNotNull()).select(
         "fod_id", "discovered_at", "contained_at", "out_at", hours.alias("hours_to_containment"))
 
@@ -193,13 +192,13 @@ def split_log_by_event_type(spark: SparkSession, log: DataFrame, root: str, data
     """Write one table per event type (a folder each, in one pass); return their sizes."""
     events = log_events(log)
     events.write.mode("overwrite").partitionBy("event_type").parquet(root)
-    types = distinct_values(spark.read.parquet(root).select("event_type"), "event_type")
+    table = spark.read.schema(events.schema).parquet(root)  # else Spark would guess the event types' own type
+    types = distinct_values(table.select("event_type"), "event_type")
     if database:
         for t in types:
             safe = "".join(ch if ch.isalnum() else "_" for ch in str(t))
             register_table(spark, database, f"events_{safe}", f"{root}/event_type={t}",
                            events.drop("event_type").schema)
-    table = spark.read.parquet(root)
     return table.groupBy("event_type").agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
                                            F.count_distinct("fod_id").cast("bigint").alias("fires"))
 
@@ -258,7 +257,7 @@ def orphan_unit_refs(reports: DataFrame, units: DataFrame) -> DataFrame:
     """Unit ids in raw reports that match no unit exactly (case and spaces matter)."""
     r = reports.where(F.col("NWCG_REPORTING_UNIT_ID").isNotNull())
     u = units.select(F.col("unit_id").alias("NWCG_REPORTING_UNIT_ID"))
-    orphans = r.join(small_side(u), "NWCG_REPORTING_UNIT_ID", "left_anti")
+    orphans = r.join(u, "NWCG_REPORTING_UNIT_ID", "left_anti")
     return orphans.groupBy(F.col("NWCG_REPORTING_UNIT_ID").alias("unit_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_distinct("FOD_ID").cast("bigint").alias("fires"))
 

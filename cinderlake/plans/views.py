@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderlake.functions.text import is_decimal_number, path_from, trim_ws
-from cinderlake.operators.joins import null_safe_condition, small_side
+from cinderlake.operators.joins import null_safe_condition
 from cinderlake.plans import schemas as S
 
 LAKE_MARKER = "wildfire/"
@@ -102,7 +102,7 @@ def fire_days_by_unit(gold: DataFrame, attributes: DataFrame, units: DataFrame)
     The unit dimension (one row per unit) is broadcast after a size check.
     """
     u = units.select("unit_id", trim_ws(F.col("unit_name")).alias("unit_name"))
-    j = _gold_with_units(gold, attributes).join(small_side(u), "unit_id", "left")
+    j = _gold_with_units(gold, attributes).join(u, "unit_id", "left")
     return j.groupBy("unit_id").agg(
         F.max("unit_name").alias("unit_name"),
         F.count(F.lit(1)).cast("bigint").alias("fire_days"),
@@ -142,7 +142,7 @@ def largest_fires_per_state_year(attributes: DataFrame, k: int = 3) -> DataFrame
 def cause_mix_by_state(attributes: DataFrame, causes: DataFrame) -> DataFrame:
     """Share of fires by cause class within each state (the cause table is broadcast after a size check)."""
     c = causes.select("cause_code", "cause_class")
-    j = attributes.join(small_side(c), "cause_code", "left")
+    j = attributes.join(c, "cause_code", "left")
     counts = j.groupBy("state", "cause_class").agg(F.count(F.lit(1)).cast("bigint").alias("fires"))
     w = Window.partitionBy("state")
     return counts.withColumn("share", F.col("fires") / F.sum("fires").over(w))

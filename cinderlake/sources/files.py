@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Spark's file streams skip files much older than the newest one seen, unless told otherwise.
+ANY_AGE = "36500d"
+
+
 def day_folder_glob(fires_dir: str, previous_days: int | None = None, as_of: str | dt.date | None = None) -> str:
     """Glob of the ``in`` folders to list.
 
@@ -32,24 +36,22 @@ def day_folder_glob(fires_dir: str, previous_days: int | None = None, as_of: str
 
 
 def tsv_stream_scan(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",
-                    max_files_per_trigger: int | None = None, max_file_age: str | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
     """Incremental read of delimited files with a header, bound to ``schema`` by position.
 
-    Spark's CSV defaults apply otherwise: an empty field is NULL, nothing is
-    trimmed, short rows are padded with NULL and extra fields are dropped.
+    Fields are taken as they are: quotes are text, and nothing is trimmed. An empty
+    field is NULL, short rows are padded with NULL and extra fields are dropped.
     """
-    reader = spark.readStream.schema(schema).option("sep", sep).option("header", True)
+    reader = spark.readStream.schema(schema).option("sep", sep).option("header", True).option("quote", "").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     return reader.csv(path)
 
 
 def table_stream_scan(spark: SparkSession, path: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None, ignore_missing_files: bool = False) -> DataFrame:
     """Incremental read of the rows added to a Parquet table since the last run."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if ignore_missing_files:

@@ -1,7 +1,8 @@
 """Small-file compaction of a Parquet table.
 
-Only fragmented partitions (more than one file) are rewritten. Each gets
-``ceil(rows / target_rows)`` files, never as many as it had, and at least one.
+A partition should have ``ceil(rows / target_rows)`` files. It is rewritten if it has
+more and that number is one, or if it has over twice as many: a large partition that
+gains files with every run is thus rewritten rarely, not every time.
 The rewrite goes through :func:`replace_partitions`, so a staged copy is kept
 until the overwrite has succeeded. Rows are unchanged.
 
@@ -44,25 +45,21 @@ def compact_table(spark: SparkSession, path: str, schema: T.StructType, partitio
         return spark.createDataFrame([], "partition_value string, rows bigint, files_before bigint, files_after bigint")
     before = file_profile(spark, path, schema, partition_col).collect()
     pv = (lambda r: r[partition_col]) if partition_col else (lambda r: None)
-    fragmented = {pv(r): (int(r["rows"]), int(r["files"])) for r in before if r["files"] > 1}
+    wanted = {pv(r): math.ceil(r["rows"] / target_rows) for r in before}
+    fragmented = {pv(r): wanted[pv(r)] for r in before if r["files"] > wanted[pv(r)] * (2 if wanted[pv(r)] > 1 else 1)}
     if fragmented:
         df = spark.read.schema(schema).parquet(path)
         if partition_col:
             df = df.where(F.col(partition_col).isin(list(fragmented)))
             plan = spark.createDataFrame(
-                [(k, max(1, min(f - 1, math.ceil(n / target_rows)))) for k, (n, f) in fragmented.items()],
+                list(fragmented.items()),
                 T.StructType([T.StructField(partition_col, schema[partition_col].dataType),
                               T.StructField("_files", T.IntegerType())]))
-            # The plan has one row per fragmented partition; it is broadcast only
-            # below a fixed row bound.
-            plan_side = F.broadcast(plan) if len(fragmented) <= 100_000 else plan
-            df = df.join(plan_side, partition_col)
+            df = df.join(plan, partition_col)
             salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames()]), F.col("_files"))
-            n_tasks = max(1, sum(max(1, min(f - 1, math.ceil(n / target_rows))) for n, f in fragmented.values()))
-            df = df.withColumn("_salt", salt).repartition(n_tasks, partition_col, "_salt").drop("_salt", "_files")
+            df = df.withColumn("_salt", salt).repartition(sum(fragmented.values()), partition_col, "_salt").drop("_salt", "_files")
         else:
-            (n, f), = fragmented.values()
-            df = df.repartition(max(1, min(f - 1, math.ceil(n / target_rows))))
+            df = df.repartition(*fragmented.values())
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)
         replace_partitions(spark, df, path, staging_root, schema, partition_col)
