@@ -26,7 +26,9 @@ def _with_row(docs: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules; those labelled good in ``labels`` are the trusted ones."""
     trusted = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
-    return judge_quality(_with_row(docs), trusted, carry=("row",)).where("kept").select("row.*")
+    judged = judge_quality(_with_row(docs), trusted, carry=("row",))
+    # explode drops null arrays; a filter would be pushed down, and each part of the verdict computed several times
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
