@@ -3,7 +3,8 @@
 Both classes split a text at blanks and line feeds first. That is exact for
 tokenizers whose tokens never hold white space, since no token then spans a
 blank, and it lets the ids or counts of a repeated word be looked up. Caches are
-emptied at ``capacity`` words, so memory stays bounded.
+emptied at ``capacity`` words, and counts of very long words are not kept, so
+memory stays bounded.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import regex
@@ -105,10 +108,13 @@ class PrefixCounter(_Vocabulary):
     the counts at earlier positions, and no prefix is ever encoded again.
     """
 
+    KEPT = 200  # characters of the longest words and pre-tokens whose counts are kept
+
     def __init__(self, path: str, capacity: int = 600_000):
         super().__init__(path, capacity)
         spec = self.spec
         self.special = [t["content"] for t in spec["added_tokens"]]
+        self.any_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")" if self.special else "(?!)")
         self.rank: dict[tuple[str, str], int] = {}
         self.parts: dict[str, tuple[str, str]] = {}
         for k, merge in enumerate(spec["model"]["merges"]):
@@ -149,10 +155,18 @@ class PrefixCounter(_Vocabulary):
                 return counts[start] + 1, token
         return -1, ""
 
-    def piece_counts(self, piece: str, every: bool = True) -> list[int]:
-        """Counts of the prefixes of one pre-token, each taken as a whole word; or of the whole only."""
-        counts, last, ended = [0], [""], []
+    def piece_counts(self, piece: str, every: bool = True, most: int | None = None) -> list[int]:
+        """Counts of the prefixes of one pre-token, each taken as a whole word; or of the whole only.
+
+        With ``most``, the list ends where all longer prefixes have more tokens: a
+        token starts at most ``longest`` characters back, and no count there is lower.
+        """
+        counts, last, ended, low = [0], [""], [], 0
         for end in range(1, len(piece) + 1):
+            if most is not None:
+                low = end - 1 if counts[-1] < most else low
+                if end - low > self.longest:
+                    break
             if every or end == len(piece):
                 ended.append(self._last(piece, end, self.END, counts, last)[0])
             if end == len(piece):
@@ -169,6 +183,14 @@ class PrefixCounter(_Vocabulary):
             return pieces if text.isascii() else [p.translate(self.spelling) for p in pieces]
         return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
 
+    def _piece_count(self, piece: str) -> int:
+        count = self.pieces.get(piece)
+        if count is None:
+            count = self.piece_counts(piece, every=False)[0]
+            if len(piece) <= self.KEPT:
+                self.pieces[piece] = count
+        return count
+
     def word_count(self, word: str) -> int:
         count = self.known.get(word)
         if count is None:
@@ -178,16 +200,14 @@ class PrefixCounter(_Vocabulary):
                 self.pieces = {}
             count, parts = 0, [word]
             if "<|" in word:
-                parts = re.split("(" + "|".join(map(re.escape, self.special)) + ")", word)
+                parts = self.any_special.split(word)
             for part in parts:
                 if part in self.special:
                     count += 1
                     continue
-                for piece in self._split(part):
-                    if piece not in self.pieces:
-                        self.pieces[piece] = self.piece_counts(piece, every=False)[0]
-                    count += self.pieces[piece]
-            self.known[word] = count
+                count += sum(map(self._piece_count, self._split(part)))
+            if len(word) <= self.KEPT:
+                self.known[word] = count
         return count
 
     def counts(self, text: str) -> np.ndarray:
@@ -201,8 +221,8 @@ class PrefixCounter(_Vocabulary):
     def longest_prefix(self, text: str, limit: int, counts: np.ndarray | None = None) -> int:
         """Characters of the longest prefix, cut anywhere, that has at most ``limit`` tokens.
 
-        The prefix ends in the first word that crosses the limit or before it;
-        inside that word each possible end is looked up from the last.
+        The prefix ends in the first word that crosses the limit or before it. A
+        special token counts as one only when whole; cut, it is ordinary text.
         """
         counts = self.counts(text) if counts is None else counts
         k = int(np.searchsorted(counts, limit, "right"))
@@ -211,14 +231,69 @@ class PrefixCounter(_Vocabulary):
         words = _words(text)
         start = sum(map(len, words[:k])) + k
         spare = limit - (int(counts[k - 1]) if k else 0)
-        word = words[k]
-        if self.special and "<|" not in word and len(found := self._split(word)) == 1 and len(found[0]) == len(word):
-            fit = [n for n, c in enumerate(self.piece_counts(found[0]), 1) if c <= spare]
-            return start + max(fit, default=0)
-        for end in range(min(len(word) - 1, 64 * (spare + 1)), 0, -1):
-            if self.word_count(word[:end]) <= spare:
-                return start + end
-        return start
+        word, at = words[k], 0
+        for special in self.any_special.finditer(word):
+            count = self.word_count(word[at:special.start()]) + 1
+            if count > spare:
+                return start + at + self._fitting(word[at:special.end() - 1], spare)
+            spare, at = spare - count, special.end()
+        return start + at + self._fitting(word[at:], spare)
+
+    def _fitting(self, text: str, most: int) -> int:
+        """Characters of the longest prefix with at most ``most`` tokens, of a text without special tokens.
+
+        The counts of whole pre-tokens are added up to the one that crosses the
+        limit, and ends inside it are read from its prefix counts. Only a cut that
+        changes the pre-tokens themselves, inside a composed character or a
+        contraction, is counted anew, from the pre-token it changes.
+        """
+        normalize, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        signs = regex.findall(r"\X", text)  # normalizing never joins two of these
+        normal = {sign: normalize(sign) for sign in set(signs)}
+        whole = "".join(map(normal.__getitem__, signs))
+        pieces, used = split(whole), [0]
+        for piece, _ in pieces:
+            if len(piece) > self.KEPT:
+                ended = self.piece_counts(piece, most=most - used[-1])
+                used.append(used[-1] + ended[-1] if len(ended) == len(piece) else most + 1)
+            else:
+                used.append(used[-1] + self._piece_count(piece))
+            if used[-1] > most:
+                break
+        else:
+            return len(text)
+        k = len(used) - 2
+        piece, (start, stop) = pieces[k]
+        starts = [a for _, (a, _) in pieces[:k + 1]]
+        contraction = piece[0] == "'" and stop - start > 1
+        ended = [] if contraction else self.piece_counts(piece, most=most - used[k])
+        sizes = list(accumulate(len(c.encode()) for c in whole[start:stop]))
+        reach = stop if contraction else start + bisect_right(sizes, len(ended))
+
+        def recount(place: int, tail: str) -> int:
+            """Tokens of the normalized text up to ``place`` with ``tail`` behind it."""
+            first = max(bisect_left(starts, place) - 1, 0)
+            first -= first > 0 and pieces[first - 1][0] == "'"
+            return used[first] + sum(self._piece_count(p) for p, _ in split(whole[starts[first]:place] + tail))
+
+        places = [0, *accumulate(len(normal[sign]) for sign in signs)]
+        end = sum(map(len, signs[:bisect_right(places, reach)]))
+        for j in range(min(bisect_right(places, reach), len(signs)) - 1, -1, -1):
+            for cut in range(len(signs[j]), 0, -1):
+                tail = normalize(signs[j][:cut])
+                place = places[j] + len(tail)
+                if not normal[signs[j]].startswith(tail):
+                    count = recount(places[j], tail)
+                elif place <= start:
+                    count = used[k]
+                elif place > reach:
+                    count = most + 1
+                else:
+                    count = recount(place, "") if contraction else used[k] + ended[sizes[place - start - 1] - 1]
+                if count <= most:
+                    return end
+                end -= 1
+        return 0
 
 
 @lru_cache(maxsize=1)

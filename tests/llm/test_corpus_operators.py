@@ -18,6 +18,7 @@ from cinderlake.llm.quality import judge_quality
 from cinderlake.llm.repeated_bytes import remove_repeated_bytes
 from cinderlake.llm.repeated_words import remove_repeated_words
 from cinderlake.llm.token_counts import count_tokens
+from cinderlake.llm.tokens import PrefixCounter, tokenizer_path
 from cinderlake.llm.toxicity import learn_toxicity, score_toxicity
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -233,6 +234,27 @@ def test_token_counts_and_packing(docs, no_docs, texts):
     assert count_tokens(no_docs).count() == pack_documents(no_docs).count() == 0
 
 
+@needs_tokenizer
+def test_longest_prefix_inside_unspaced_text(monkeypatch):
+    """The texts are made up: tabs, contractions, special tokens, marks that join letters, and long stretches."""
+    counter = PrefixCounter(tokenizer_path())
+    size = lambda text: len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
+    short = ["x\t'rex!'re\u0301", "a<|endoftext|>b<|endoftext|>", "\u1112\u1161\u11ab\u1100e\u0323\u0301x", "\u6f22\u5b57\u3002\u0130\t\tInternational"]
+    for text in [*short, "a" + "\t" * 500 + "b\tc"]:
+        sizes = [size(text[:end]) for end in range(len(text) + 1)]
+        for limit in range(sizes[-1] + 1):
+            assert counter.longest_prefix(text, limit) == max(end for end, n in enumerate(sizes) if n <= limit)
+    rng = np.random.default_rng(4)
+    long = "".join(map(chr, rng.integers(0x4E00, 0x9FA0, 6000)))
+    for text in (long, "\u3002".join(long[k:k + 20] for k in range(0, 6000, 20)), "\t".join(f"x{k}" for k in range(3000))):
+        counts, recounts = counter.counts(text), []
+        monkeypatch.setattr(counter, "word_count", recounts.append)
+        end = counter.longest_prefix(text, 2048, counts)
+        monkeypatch.undo()
+        assert size(text[:end]) <= 2048 < min(size(text[:end + more]) for more in range(1, 20))
+        assert not recounts and max(map(len, [*counter.known, *counter.pieces])) <= counter.KEPT
+
+
 def test_languages(spark, no_docs):
     """Two made-up languages with their own letters and endings."""
     rng = np.random.default_rng(3)
