@@ -59,19 +59,16 @@ def _repeated_words(hashes: Column) -> Column:
     return _let(_next_to(F.slice(_pairs(hashes), 1, rest), F.slice(hashes, 3, rest)), covered)
 
 
-def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, weight: float = 10.0,
-                     most_trusted: int = 20_000) -> DataFrame:
+def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, weight: float = 10.0) -> DataFrame:
     """One row: ``ratios``, the log-ratio of trusted to corpus frequency for each n-gram bucket.
 
-    The corpus counts cover all of ``docs``. The trusted counts come from the
-    documents whose id is in ``trusted(doc_id)``, of which at most ``most_trusted``
-    are used, chosen by a hash of the id. ``weight`` pulls rare buckets to zero.
+    The corpus counts cover all of ``docs``, and the trusted counts all documents
+    whose id is in ``trusted(doc_id)``. ``weight`` pulls rare buckets to zero.
     """
-    chosen = (trusted.where("doc_id IS NOT NULL").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted).withColumn("trusted", F.lit(1)))
+    chosen = trusted.where("doc_id IS NOT NULL").select("doc_id").distinct().withColumn("trusted", F.lit(1))
     hashes = F.transform(_words(F.coalesce("text", F.lit(""))), lambda w: F.xxhash64(w))
     grams = _let(hashes, lambda h: F.concat(h, _pairs(h)))
-    counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    counts = (docs.select("doc_id", "text").join(chosen, "doc_id", "left")
               .select("trusted", F.explode(grams).alias("gram"))
               .groupBy(_bucket(F.col("gram"), buckets).alias("bucket"))
               .agg(F.count(F.lit(1)).alias("seen"), F.count("trusted").alias("good")))

@@ -14,7 +14,7 @@ from cinderlake.llm.mixing import mix_sources, repetition_rates
 from cinderlake.llm.near_duplicates import near_duplicate_groups, shingles, similar_pairs, similarity
 from cinderlake.llm.nearest import top_inner_products
 from cinderlake.llm.packing import pack_documents
-from cinderlake.llm.quality import judge_quality
+from cinderlake.llm.quality import judge_quality, ngram_log_ratios
 from cinderlake.llm.repeated_bytes import remove_repeated_bytes
 from cinderlake.llm.repeated_words import remove_repeated_words
 from cinderlake.llm.token_counts import count_tokens
@@ -208,6 +208,11 @@ def test_quality_prefers_text_like_the_trusted_one(spark):
     assert all(found[k].kept == bool(k % 2) for k in range(100, 200))
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat('w', id) AS text")
+    assert set(ngram_log_ratios(docs, docs).first().ratios) == {0.0}  # trusted and corpus counts are the same
+
+
 @needs_tokenizer
 def test_token_counts_and_packing(docs, no_docs, texts):
     from tokenizers import Tokenizer
