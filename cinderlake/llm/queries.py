@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinderlake.llm.divergence import source_divergence
+from cinderlake.llm.fill_in_middle import fill_in_middle, restored
+from cinderlake.llm.fingerprints import fingerprint_components
 from cinderlake.llm.language import identify_languages, learn_languages
 from cinderlake.llm.mixing import mix_sources
 from cinderlake.llm.near_duplicates import near_duplicate_groups
@@ -62,6 +65,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, folder, "documents"))
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and the component it reaches over at most three differing bits."""
+    return fingerprint_components(_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each source apart."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document turned into a fill-in-the-middle text, by its hash and that of the text restored from it."""
+    turned = fill_in_middle(_table(spark, folder, "documents"))
+    return turned.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                         F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
