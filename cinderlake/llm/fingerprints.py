@@ -137,6 +137,23 @@ def close_pairs(key: np.ndarray, prints: np.ndarray, bits: int, most: int = 2_00
     return _forest(*(np.concatenate(c) for c in zip(*found)))
 
 
+def _region(prints: np.ndarray) -> pa.Array:
+    """The Golay word nearest to the second half of each fingerprint: close fingerprints mostly share it."""
+    return pa.array(_near(prints >> np.uint64(_LENGTH) & np.uint64((1 << _LENGTH) - 1), 0)[1])
+
+
+def merge_links(batches: Iterator[pa.RecordBatch], most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """As few links (one, two, region) as connect what the given ones connect, in blocks of bounded size."""
+    held = np.zeros((2, 0), np.int64)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = np.concatenate((held, [batch.column(k).to_numpy(zero_copy_only=False) for k in range(2)]), axis=1)
+        if batch is None or held.shape[1] > most:
+            one, two = _forest(*held.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), _region(two)], ["one", "two", "region"])
+            held = held[:, :0]
+
+
 def fingerprint_components(docs: DataFrame, bits: int = 3, size: int = 3, together: int = 20_000) -> DataFrame:
     """``docs(doc_id, text)`` -> ``(doc_id, fingerprint, component_id)``, one row per row.
 
@@ -149,6 +166,8 @@ def fingerprint_components(docs: DataFrame, bits: int = 3, size: int = 3, togeth
 
     An anchor with over ``together`` fingerprints is compared in several tasks, each with
     two parts of it, so that memory stays bounded; still every pair meets in one of them.
+    Close fingerprints meet at many anchors. Their links are merged region by region, so
+    that the search for components gets about one for each fingerprint, however dense a group is.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,9 +201,10 @@ def fingerprint_components(docs: DataFrame, bits: int = 3, size: int = 3, togeth
                     few = ~many[group]
                     one, two = close_pairs(group[few], rows[2, few].view(np.uint64), bits)
                     size = np.concatenate((np.zeros(len(one), np.int64), count[many]))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.concatenate((one.view(np.int64), rows[0, first[many]]))),
-                        pa.array(np.concatenate((two.view(np.int64), np.zeros(many.sum(), np.int64)))), pa.array(size)], ["one", "two", "crowd"])
+                    one = np.concatenate((one, rows[0, first[many]].view(np.uint64)))
+                    two = np.concatenate((two, np.zeros(many.sum(), np.uint64)))
+                    yield pa.RecordBatch.from_arrays([pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), _region(one), pa.array(size)],
+                                                     ["one", "two", "region", "crowd"])
                 if held.shape[1] > limit:
                     let_go += held.shape[1] - 1
                     held = held[:, :1]
@@ -192,7 +212,7 @@ def fingerprint_components(docs: DataFrame, bits: int = 3, size: int = 3, togeth
 
     def meet(rows: DataFrame, limit: float) -> DataFrame:
         return (rows.select("anchor", "part", "bits").repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-                .mapInArrow(comparer(limit), "one long, two long, crowd long").distinct().checkpoint())
+                .mapInArrow(comparer(limit), "one long, two long, region long, crowd long").checkpoint())
 
     signed = docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, bits long").checkpoint()
     kinds = signed.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("first")).checkpoint()
@@ -206,7 +226,10 @@ def fingerprint_components(docs: DataFrame, bits: int = 3, size: int = 3, togeth
         others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: k != F.col("own"))
         part = F.greatest("own", "other").cast("long") * F.col("parts") + F.least("own", "other")
         links = links.unionByName(meet(copies.join(crowded, F.col("anchor") == F.col("at")).withColumn("own", own)
-                                       .withColumn("other", F.explode(others)).withColumn("part", part), np.inf)).distinct()
+                                       .withColumn("other", F.explode(others)).withColumn("part", part), np.inf))
+    for _ in range(2):  # by the region of one end, then of the other
+        links = links.select("one", "two", "region").repartition("region").mapInArrow(merge_links, "one long, two long, region long")
+    links = links.checkpoint()
 
     def named(side: str, name: str) -> DataFrame:
         return kinds.select(F.col("bits").alias(side), F.col("first").alias(name))
