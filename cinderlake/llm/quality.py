@@ -68,7 +68,8 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16
     chosen = trusted.where("doc_id IS NOT NULL").select("doc_id").distinct().withColumn("trusted", F.lit(1))
     hashes = F.transform(_words(F.coalesce("text", F.lit(""))), lambda w: F.xxhash64(w))
     grams = _let(hashes, lambda h: F.concat(h, _pairs(h)))
-    counts = (docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    # A merge join at every size: how many documents are trusted is not bounded, so their ids are never broadcast.
+    counts = (docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id", "left")
               .select("trusted", F.explode(grams).alias("gram"))
               .groupBy(_bucket(F.col("gram"), buckets).alias("bucket"))
               .agg(F.count(F.lit(1)).alias("seen"), F.count("trusted").alias("good")))
