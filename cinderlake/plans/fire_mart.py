@@ -9,6 +9,9 @@
 
 Each job reads its input incrementally with its own checkpoint and stops once
 everything available is processed, so a rerun with no new input adds nothing.
+
+Silver and gold can be rebuilt from bronze as a whole, also with other options or without a
+faulty delivery. Readers and later runs then switch to the new tables at once.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ from cinderlake.functions.text import lenient_int, trim_ws
 from cinderlake.operators.dedup import first_per_key
 from cinderlake.operators.transforms import explode_days, file_lineage, rename_projection, required_fields
 from cinderlake.plans import schemas as S
+from cinderlake.plans.generations import current, following, publish
 from cinderlake.plans.layout import MartLayout
-from cinderlake.sources.files import day_folder_glob, table_stream_scan, tsv_stream_scan
+from cinderlake.sources.files import day_folder_glob, table_batch_scan, table_stream_scan, tsv_stream_scan
 from cinderlake.streaming.catalog import register_table
 from cinderlake.streaming.compaction import compact_table
 from cinderlake.streaming.replace import recover_staged
@@ -58,23 +62,42 @@ def bronze_ingest(spark: SparkSession, layout: MartLayout, previous_days: int |
     stream = bronze_stream(spark, layout, previous_days, as_of)
     drain_available(partitioned_append_sink(stream, layout.bronze_path, layout.bronze_checkpoint,
                                             ["ExtractionDate"]), timeout_s)
-    register_table(spark, layout.bronze_db, "fires", layout.bronze_path, S.BRONZE_SCHEMA, "ExtractionDate")
+    register_bronze(spark, current(spark, layout))
 
 
-def read_bronze(spark: SparkSession, layout: MartLayout) -> DataFrame:
-    from cinderlake.sources.files import table_batch_scan
+def register_bronze(spark: SparkSession, layout: MartLayout) -> None:
+    """Name bronze ``fires``. Once files were withdrawn, that is a view without their rows, over ``fires_loaded``."""
+    withdrawn = storage.exists(spark, layout.withdrawn_path)
+    name = f"`{layout.bronze_db}`.fires"
+    if withdrawn and spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")  # an external table: only the name goes
+    register_table(spark, layout.bronze_db, "fires_loaded" if withdrawn else "fires", layout.bronze_path, S.BRONZE_SCHEMA, "ExtractionDate")
+    if withdrawn:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT l.* FROM `{layout.bronze_db}`.fires_loaded l "
+                  f"LEFT ANTI JOIN parquet.`{layout.withdrawn_path}` w ON l.FileSource = w.FileSource")
+
+
+def without_withdrawn(spark: SparkSession, bronze: DataFrame, layout: MartLayout) -> DataFrame:
+    """Bronze rows whose raw file was not withdrawn as of the layout's generation."""
+    if not storage.exists(spark, layout.withdrawn_path):
+        return bronze
+    return bronze.join(spark.read.schema("FileSource string").parquet(layout.withdrawn_path), "FileSource", "left_anti").select(*bronze.columns)
 
-    return table_batch_scan(spark, layout.bronze_path, S.BRONZE_SCHEMA)
+
+def read_bronze(spark: SparkSession, layout: MartLayout) -> DataFrame:
+    return without_withdrawn(spark, table_batch_scan(spark, layout.bronze_path, S.BRONZE_SCHEMA), current(spark, layout))
 
 
 # ---------------------------------------------------------------- silver
 
-def parse_fire_dates(df: DataFrame) -> DataFrame:
+def parse_fire_dates(df: DataFrame, rollover: bool = False) -> DataFrame:
     """Add DiscoveryDate, ContDate and a quarantine ``reason`` to raw fire rows.
 
     Year and day numbers are read leniently ('2005.0' is 2005). ``reason`` is
     'year', 'discovery_day' or 'containment_day' when the row cannot form valid
-    dates, else NULL. A blank CONT_DOY means contained on the discovery day.
+    dates, else NULL. A blank CONT_DOY means contained on the discovery day. With
+    ``rollover``, a containment day before the discovery day lies in the next year;
+    without, it gives a reversed interval.
     """
     year = lenient_int(F.col("FIRE_YEAR"))
     doy = lenient_int(F.col("DISCOVERY_DOY"))
@@ -85,16 +108,22 @@ def parse_fire_dates(df: DataFrame) -> DataFrame:
               .when(~is_valid_day(year, doy), F.lit("discovery_day"))
               .when(~cont_blank & ~is_valid_day(year, cont), F.lit("containment_day")))
     jan1 = F.make_date(year, F.lit(1), F.lit(1))
+    cont_jan1 = F.when(cont < doy, F.date_add(F.make_date(year, F.lit(12), F.lit(31)), 1)).otherwise(jan1) if rollover else jan1
     return (df.withColumn("reason", reason)
             .withColumn("DiscoveryDate", F.when(F.col("reason").isNull(), F.date_add(jan1, doy - 1)))
             .withColumn("ContDate", F.when(F.col("reason").isNull(),
                                            F.when(cont_blank, F.col("DiscoveryDate"))
-                                           .otherwise(F.date_add(jan1, cont - 1)))))
+                                           .otherwise(F.date_add(cont_jan1, cont - 1)))))
 
 
-def loadable_rows(bronze: DataFrame, extra=()) -> DataFrame:
+def loadable_rows(bronze: DataFrame, extra=(), rollover: bool = False) -> DataFrame:
     """Bronze rows that pass the required-field filter, with parsed dates and reason."""
-    return parse_fire_dates(required_fields(bronze.select(*S.SILVER_INPUT, *extra), S.REQUIRED_FIELDS))
+    return parse_fire_dates(required_fields(bronze.select(*S.SILVER_INPUT, *extra), S.REQUIRED_FIELDS), rollover)
+
+
+def quarantine_rows(parsed: DataFrame, batch_id: int) -> DataFrame:
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "FOD_ID", "FIRE_YEAR", "DISCOVERY_DOY", "CONT_DOY", "ExtractionDate", "reason", F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
 
 
 def silver_candidates(parsed: DataFrame, extra=()) -> DataFrame:
@@ -118,12 +147,9 @@ def cleanse_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout:
     batch leaves it unchanged. The silver insert is scoped to the event dates
     the batch holds.
     """
-    parsed = loadable_rows(batch).persist()
+    parsed = loadable_rows(batch, rollover=layout.rollover).persist()
     try:
-        quarantined = parsed.where(F.col("reason").isNotNull()).select(
-            "FOD_ID", "FIRE_YEAR", "DISCOVERY_DOY", "CONT_DOY", "ExtractionDate", "reason",
-            F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-        (quarantined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (quarantine_rows(parsed, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(layout.quarantine_path))
         new_keys = first_arrivals(silver_candidates(parsed)).persist()
         try:
@@ -142,12 +168,14 @@ def silver_cleanse(spark: SparkSession, layout: MartLayout, max_files_per_trigge
 
     A compaction that an earlier run left half applied is finished first.
     """
+    layout = current(spark, layout)
     recover_staged(spark, layout.silver_path, layout.silver_staging, S.SILVER_SCHEMA, "DiscoveryDate")
     stream = table_stream_scan(spark, layout.bronze_path, S.BRONZE_SCHEMA, max_files_per_trigger)
-    stream = required_fields(stream.select(*S.SILVER_INPUT), S.REQUIRED_FIELDS)
+    source = ["FileSource"] if storage.exists(spark, layout.withdrawn_path) else []
+    stream = required_fields(stream.select(*S.SILVER_INPUT, *source), S.REQUIRED_FIELDS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        cleanse_batch(spark, batch, batch_id, layout)
+        cleanse_batch(spark, without_withdrawn(spark, batch, layout), batch_id, layout)
 
     drain_available(micro_batch_sink(stream, process, layout.silver_checkpoint), timeout_s)
     if storage.exists(spark, layout.silver_path):
@@ -157,20 +185,17 @@ def silver_cleanse(spark: SparkSession, layout: MartLayout, max_files_per_trigge
 
 
 def compact_silver(spark: SparkSession, layout: MartLayout, target_rows: int = 1_000_000) -> DataFrame:
+    layout = current(spark, layout)
     return compact_table(spark, layout.silver_path, S.SILVER_SCHEMA, "DiscoveryDate", target_rows,
                          layout.silver_staging)
 
 
 def read_silver(spark: SparkSession, layout: MartLayout) -> DataFrame:
-    from cinderlake.sources.files import table_batch_scan
-
-    return table_batch_scan(spark, layout.silver_path, S.SILVER_SCHEMA)
+    return table_batch_scan(spark, current(spark, layout).silver_path, S.SILVER_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, layout: MartLayout) -> DataFrame:
-    from cinderlake.sources.files import table_batch_scan
-
-    return table_batch_scan(spark, layout.quarantine_path, S.QUARANTINE_SCHEMA)
+    return table_batch_scan(spark, current(spark, layout).quarantine_path, S.QUARANTINE_SCHEMA)
 
 
 # ---------------------------------------------------------------- gold
@@ -204,6 +229,7 @@ def gold_day_grain(spark: SparkSession, layout: MartLayout, timeout_s: float | N
 
     A compaction that an earlier run left half applied is finished first.
     """
+    layout = current(spark, layout)
     recover_staged(spark, layout.gold_path, layout.gold_staging, S.GOLD_SCHEMA, None)
     stream = table_stream_scan(spark, layout.silver_path, S.SILVER_SCHEMA, ignore_missing_files=True)
 
@@ -218,14 +244,13 @@ def gold_day_grain(spark: SparkSession, layout: MartLayout, timeout_s: float | N
 
 
 def compact_gold(spark: SparkSession, layout: MartLayout, target_rows: int = 4_000_000) -> DataFrame:
+    layout = current(spark, layout)
     return compact_table(spark, layout.gold_path, S.GOLD_SCHEMA, None, target_rows, layout.gold_staging,
                          sort_by=["DiscoveryDate"])
 
 
 def read_gold(spark: SparkSession, layout: MartLayout) -> DataFrame:
-    from cinderlake.sources.files import table_batch_scan
-
-    return table_batch_scan(spark, layout.gold_path, S.GOLD_SCHEMA)
+    return table_batch_scan(spark, current(spark, layout).gold_path, S.GOLD_SCHEMA)
 
 
 # ---------------------------------------------------------------- whole mart
@@ -272,30 +297,81 @@ def table_sizes(spark: SparkSession, layout: MartLayout) -> DataFrame:
 
 # ---------------------------------------------------------------- batch rebuild
 
-def mart_backfill(spark: SparkSession, layout: MartLayout, target: MartLayout) -> DataFrame:
-    """Rebuild silver and gold from all of bronze in one batch, with no streaming state.
+def build_generation(spark: SparkSession, bronze: DataFrame, new: MartLayout) -> DataFrame:
+    """Build silver and gold of a new generation from bronze rows, then switch the mart to them; return gold.
 
-    The rebuild is written to ``target``'s locations (fresh tables); the caller
-    swaps readers to them only after this returns. Returns the rebuilt gold.
-    The result equals the incremental tables, because both keep, per key, the
-    earliest extraction and then the smallest FOD_ID.
+    Until the switch nothing in use is touched, so a build that fails leaves the
+    mart as it was. Incremental runs then go on from the new tables: their files are marked
+    as read in the new gold checkpoint without reading them.
     """
-    parsed = loadable_rows(read_bronze(spark, layout))
-    quarantined = parsed.where(F.col("reason").isNotNull()).select(
-        "FOD_ID", "FIRE_YEAR", "DISCOVERY_DOY", "CONT_DOY", "ExtractionDate", "reason",
-        F.lit(0).cast("bigint").alias("batch_id"))
-    quarantined.write.mode("errorifexists").partitionBy("batch_id").parquet(target.quarantine_path)
+    parsed = loadable_rows(bronze, rollover=new.rollover)
+    quarantine_rows(parsed, 0).write.mode("errorifexists").partitionBy("batch_id").parquet(new.quarantine_path)
     silver = first_arrivals(silver_candidates(parsed)).persist()
     try:
         (spread_by_partition(silver, "DiscoveryDate", ["LATITUDE", "LONGITUDE"]).write.mode("errorifexists")
-         .partitionBy("DiscoveryDate").parquet(target.silver_path))
+         .partitionBy("DiscoveryDate").parquet(new.silver_path))
     finally:
         silver.unpersist()
-    gold = day_grain(read_silver(spark, target))
-    gold.sortWithinPartitions("DiscoveryDate").write.mode("errorifexists").parquet(target.gold_path)
-    register_table(spark, target.silver_db, "fires", target.silver_path, S.SILVER_SCHEMA, "DiscoveryDate")
-    register_table(spark, target.gold_db, "arch_fireday", target.gold_path, S.GOLD_SCHEMA)
-    return read_gold(spark, target)
+    gold = day_grain(table_batch_scan(spark, new.silver_path, S.SILVER_SCHEMA))
+    gold.sortWithinPartitions("DiscoveryDate").write.mode("errorifexists").parquet(new.gold_path)
+    seen = table_stream_scan(spark, new.silver_path, S.SILVER_SCHEMA, ignore_missing_files=True)
+    drain_available(micro_batch_sink(seen, lambda batch, batch_id: None, new.gold_checkpoint))
+
+    publish(spark, new)
+    register_table(spark, new.silver_db, "fires", new.silver_path, S.SILVER_SCHEMA, "DiscoveryDate")
+    register_table(spark, new.gold_db, "arch_fireday", new.gold_path, S.GOLD_SCHEMA)
+    return table_batch_scan(spark, new.gold_path, S.GOLD_SCHEMA)
+
+
+def _keep_withdrawn(spark: SparkSession, old: MartLayout, new: MartLayout) -> None:
+    if storage.exists(spark, old.withdrawn_path):
+        spark.read.parquet(old.withdrawn_path).write.parquet(new.withdrawn_path)
+
+
+def mart_backfill(spark: SparkSession, layout: MartLayout, **options) -> DataFrame:
+    """Rebuild silver and gold from all of bronze in one batch, and switch the mart to them; return gold.
+
+    Per key, the earliest extraction and then the smallest FOD_ID wins. Incremental runs give
+    the same, provided that extraction days arrived in order: a key keeps the id it
+    was first loaded with. Options of the mart that are not named stay as they are.
+    """
+    old, new = current(spark, layout), following(spark, layout, **options)
+    _keep_withdrawn(spark, old, new)
+    return build_generation(spark, read_bronze(spark, layout), new)
+
+
+def switch_rollover(spark: SparkSession, layout: MartLayout, rollover: bool = True) -> DataFrame:
+    """Switch the mart to New Year rollover, or back, and return the new gold.
+
+    With rollover, a fire contained on a smaller day number than it was discovered on was
+    contained in the next year, and gold has all days between. Later runs keep the setting.
+    """
+    return mart_backfill(spark, layout, rollover=rollover)
+
+
+def withdraw_extraction_day(spark: SparkSession, layout: MartLayout, day: str) -> DataFrame:
+    """Take a faulty delivery out of bronze, silver and gold, as if it had never been loaded; return gold.
+
+    The day's loaded files go on a lasting list. Their rows no longer count in bronze, and
+    silver and gold are restated from the rest: a key that another day delivered too stays,
+    with the id from there. The raw files stay in place and are not loaded again, while
+    files delivered later under other names are. Withdrawing a day again changes nothing.
+    Marts that read bronze on their own keep what they have already taken from it.
+    """
+    old = current(spark, layout)
+    faulty = read_bronze(spark, layout).where(F.col("ExtractionDate") == day).select("FileSource").distinct().persist()
+    try:
+        if faulty.isEmpty():
+            return read_gold(spark, layout)
+        new = following(spark, layout)
+        _keep_withdrawn(spark, old, new)
+        faulty.write.mode("append").parquet(new.withdrawn_path)
+    finally:
+        faulty.unpersist()
+    bronze = without_withdrawn(spark, table_batch_scan(spark, layout.bronze_path, S.BRONZE_SCHEMA), new)
+    gold = build_generation(spark, bronze, new)
+    register_bronze(spark, new)
+    return gold
 
 
 # ---------------------------------------------------------------- ingestion variants
@@ -313,8 +389,6 @@ def typed_ingest(spark: SparkSession, layout: MartLayout, path: str, checkpoint:
 
 def widened_scan(spark: SparkSession, layout: MartLayout) -> DataFrame:
     """Raw files under the widened schema: older files, lacking the added field, read it as NULL."""
-    from cinderlake.sources.files import day_folder_glob
-
     raw = (spark.read.schema(S.WIDE_RAW_SCHEMA).option("sep", "\t").option("header", True).option("quote", "")
            .csv(day_folder_glob(layout.fires_dir)))
     return file_lineage(raw).select(*S.WIDE_BRONZE_COLUMNS)
@@ -331,13 +405,11 @@ def consume_new_silver(spark: SparkSession, layout: MartLayout, consumer_root: s
     """
     schema = T.StructType(S.SILVER_SCHEMA.fields + [T.StructField("drain_id", T.LongType(), True)])
     path = f"{consumer_root}/data"
-    stream = table_stream_scan(spark, layout.silver_path, S.SILVER_SCHEMA, ignore_missing_files=True)
+    stream = table_stream_scan(spark, current(spark, layout).silver_path, S.SILVER_SCHEMA, ignore_missing_files=True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("drain_id", F.lit(int(drain_id)).cast("bigint"))
         insert_if_absent(spark, rows, path, S.SILVER_KEY, schema)
 
     drain_available(micro_batch_sink(stream, process, f"{consumer_root}/checkpoint"), timeout_s)
-    from cinderlake.sources.files import table_batch_scan
-
     return table_batch_scan(spark, path, schema).where(F.col("drain_id") == drain_id).select(*S.SILVER_COLUMNS)

@@ -41,6 +41,9 @@ BRONZE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(c, T.StringType(
 BRONZE_COLUMNS = RAW_FIELDS + LINEAGE_FIELDS
 WIDE_BRONZE_COLUMNS = BRONZE_COLUMNS + ADDED_FIELDS
 
+# Files that a gated run has released, by their path below the raw root.
+RELEASED_SCHEMA = T.StructType([T.StructField("file", T.StringType(), True)])
+
 SILVER_KEY = ["DiscoveryDate", "ContDate", "LATITUDE", "LONGITUDE"]
 SILVER_SCHEMA = T.StructType([
     T.StructField("DiscoveryDate", T.DateType(), True),

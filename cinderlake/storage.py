@@ -32,6 +32,33 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It appears under its name only once it is complete, and never replaces one."""
+    fs, p = _fs_and_path(spark, path)
+    part = p.suffix(f".{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    out.write(text.encode())
+    out.close()
+    if fs.exists(p) or not fs.rename(part, p):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isFile())
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a directory tree this run created."""
     fs, p = _fs_and_path(spark, path)

@@ -18,7 +18,7 @@ def register_table(spark: SparkSession, database: str, table: str, path: str, sc
 
     Existing partitions on disk are then made visible; without that, a
     partitioned table reads as empty. Running it again changes nothing. A name
-    that already points elsewhere is re-pointed to ``path``. A streaming file
+    that already points elsewhere is given to ``path``. A streaming file
     sink's folder needs no partition recovery: its commit log lists the files.
     """
     name = f"`{database}`.`{table}`"
@@ -30,7 +30,9 @@ def register_table(spark: SparkSession, database: str, table: str, path: str, sc
         loc = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r[0] == "Location"]
         if loc and loc[0][1].rstrip("/") != path.rstrip("/") and not loc[0][1].rstrip("/").endswith(
                 path.rstrip("/").split(":", 1)[-1]):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.sql(f"DROP TABLE {name}")  # external: only the name goes, with the partitions it knew
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        pass
     elif sink_log:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
     else:

@@ -97,16 +97,22 @@ def test_rerun_and_replay_add_nothing(spark, layout):
     assert again["silver"] == after["silver"] and again["gold"] == after["gold"]
 
 
-def test_backfill_equals_incremental(spark, layout, tmp_path):
-    write_tsv(layout.raw_root, "2022-10-01", "a.tsv", BATCH_1)
+def table_rows(frame):
+    return sorted(map(tuple, frame.collect()), key=str)
+
+
+def test_backfill_equals_incremental(spark, layout):
+    write_tsv(layout.raw_root, "2022-10-01", "a.tsv", BATCH_1 + BAD)
     M.mart_refresh(spark, layout)
     write_tsv(layout.raw_root, "2022-10-02", "b.tsv", BATCH_2)
     M.mart_refresh(spark, layout)
-    target = MartLayout(raw_root=layout.raw_root, curated_root=str(tmp_path / "rebuilt"), silver_db="t_s2",
-                        gold_db="t_g2")
-    rebuilt = M.mart_backfill(spark, layout, target)
-    assert sorted(map(tuple, rebuilt.collect()), key=str) == sorted(map(tuple, M.read_gold(spark, layout).collect()),
-                                                                    key=str)
+    tables = (M.read_silver, M.read_gold, lambda *a: M.read_quarantine(*a).drop("batch_id"))
+    before = [table_rows(t(spark, layout)) for t in tables]
+    assert table_rows(M.mart_backfill(spark, layout)) == before[1]
+    assert [table_rows(t(spark, layout)) for t in tables] == before
+    assert table_rows(spark.table("t_silver.fires").select(*S.SILVER_COLUMNS)) == before[0]
+    M.mart_refresh(spark, layout)
+    assert [table_rows(t(spark, layout)) for t in tables] == before
 
 
 def test_attribute_mart_latest_extraction_wins(spark, layout):
