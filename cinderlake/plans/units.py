@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinderlake.operators.hierarchy import walk_to_root
+from cinderlake.operators.medians import median_of_counts
+from cinderlake.plans.incidents import incident_duration_from_log, log_events
 from cinderlake.sources.tables import load_table
 
 
@@ -13,5 +16,25 @@ def unit_hierarchy_paths(units: DataFrame) -> DataFrame:
     return walk_to_root(units, "unit_id", "parent_unit_id").drop("ancestors")
 
 
+def unit_containment_hours(log: DataFrame, units: DataFrame) -> DataFrame:
+    """Median hours from discovery to containment, per unit and all units below it.
+
+    A fire belongs to the unit of its first ``discovered`` event. The median is taken over the
+    fires themselves: counts of equal durations add up along the tree, medians would not.
+    """
+    found = log_events(log).where((F.col("event_type") == "discovered") & F.col("event_time").isNotNull())
+    unit = found.groupBy("fod_id").agg(F.min(F.struct("event_time", "log_id", "unit_id")).alias("first")).select("fod_id", "first.unit_id")
+    fires = incident_duration_from_log(log).where("hours_to_containment IS NOT NULL").join(unit, "fod_id")
+    own = fires.groupBy("unit_id", F.col("hours_to_containment").alias("hours")).agg(F.count(F.lit(1)).alias("n"))
+    above = walk_to_root(units).select("unit_id", F.explode("ancestors").alias("above"))
+    counts = own.join(above, "unit_id").groupBy(F.col("above").alias("unit_id"), "hours").agg(F.sum("n").alias("n"))
+    return units.select("unit_id", "unit_level").join(median_of_counts(counts, "unit_id", "hours"), "unit_id", "left").select(
+        "unit_id", "unit_level", F.coalesce("n", F.lit(0)).cast("bigint").alias("fires"), F.col("median").alias("median_hours"))
+
+
+def q_unit_containment_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unit_containment_hours(load_table(spark, tables_dir, "incident_log"), load_table(spark, tables_dir, "reporting_units"))
+
+
 def q_unit_hierarchy_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unit_hierarchy_paths(load_table(spark, tables_dir, "reporting_units"))
