@@ -32,6 +32,21 @@ def unit_containment_hours(log: DataFrame, units: DataFrame) -> DataFrame:
         "unit_id", "unit_level", F.coalesce("n", F.lit(0)).cast("bigint").alias("fires"), F.col("median").alias("median_hours"))
 
 
+#: The same result in DuckDB's SQL, for comparison in tests; it holds for trees of up to 20 levels.
+UNIT_CONTAINMENT_SQL = """
+WITH RECURSIVE events AS (SELECT DISTINCT log_id, fod_id, event_type, event_time, unit_id FROM incident_log WHERE event_time IS NOT NULL),
+fires AS (SELECT fod_id, arg_min(unit_id, (event_time, log_id)) FILTER (WHERE event_type = 'discovered') AS unit_id,
+                 epoch_us(min(event_time) FILTER (WHERE event_type = 'contained'))
+                 - epoch_us(min(event_time) FILTER (WHERE event_type = 'discovered')) AS us FROM events GROUP BY 1),
+above AS (SELECT unit_id, unit_id AS node, [unit_id] AS seen FROM reporting_units
+          UNION ALL SELECT a.unit_id, p.unit_id, list_append(a.seen, p.unit_id) FROM above a
+          JOIN reporting_units u ON u.unit_id = a.node JOIN reporting_units p ON p.unit_id = u.parent_unit_id
+          WHERE NOT list_contains(a.seen, p.unit_id) AND len(a.seen) < 20)
+SELECT r.unit_id, r.unit_level, count(f.us) AS fires, median(f.us / 3600000000.0) AS median_hours
+FROM reporting_units r LEFT JOIN above a ON a.node = r.unit_id LEFT JOIN fires f ON f.unit_id = a.unit_id AND f.us IS NOT NULL
+GROUP BY 1, 2"""
+
+
 def q_unit_containment_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unit_containment_hours(load_table(spark, tables_dir, "incident_log"), load_table(spark, tables_dir, "reporting_units"))
 

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from cinderlake.plans import incidents as I
+from cinderlake.plans import units as U
 
 QUERIES = {
     "split_open_closed": I.q_split_open_closed,
@@ -19,7 +20,9 @@ QUERIES = {
     "incident_duration_from_log": I.q_incident_duration_from_log,
     "log_event_gaps": I.q_log_event_gaps,
     "orphan_unit_refs": I.q_orphan_unit_refs,
+    "unit_containment_hours": U.q_unit_containment_hours,
 }
+REFERENCE_SQL = I.REFERENCE_SQL | {"unit_containment_hours": U.UNIT_CONTAINMENT_SQL}
 
 
 def norm(v):
@@ -36,7 +39,7 @@ def test_matches_reference_sql(spark, data_dir, name):
     con = duckdb.connect()
     for t in ("incident_snapshots", "incident_log", "fire_reports", "reporting_units"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
-    want = sorted((tuple(norm(v) for v in r) for r in con.execute(I.REFERENCE_SQL[name]).fetchall()), key=repr)
+    want = sorted((tuple(norm(v) for v in r) for r in con.execute(REFERENCE_SQL[name]).fetchall()), key=repr)
     df = QUERIES[name](spark, d)
     got = sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
     assert got == want
