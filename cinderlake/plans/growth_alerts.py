@@ -2,8 +2,8 @@
 
 The stored incident events are the input: each event once, partitioned by event day. An
 event can be late, and then it may raise an alert for an event that came long before it.
-So the alerts of an event's day and of the day after it are worked out anew from the stored
-events of those days. More events can only lower the size that a report is compared
+So the alerts of the months that a new event can change are worked out anew from the stored
+events. Months, because alerts are rare: a partition for each day would hold a few rows. More events can only lower the size that a report is compared
 with, so an alert that was raised once stays.
 """
 
@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinderlake.operators.joins import partition_scoped
+from cinderlake.session import tune
 from cinderlake.sources.files import table_batch_scan, table_stream_scan
 from cinderlake.streaming.replace import replace_partitions
 from cinderlake.streaming.sinks import distinct_values, drain_available, micro_batch_sink
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("log_id", T.LongType()), T.StructField("fod_id", T.LongType()), T.StructField("event_time", T.TimestampNTZType()),
-    T.StructField("acres", T.DoubleType()), T.StructField("base_acres", T.DoubleType()), T.StructField("event_date", T.DateType()),
+    T.StructField("acres", T.DoubleType()), T.StructField("base_acres", T.DoubleType()), T.StructField("event_month", T.DateType()),
 ])
 ALERT_COLUMNS = ["log_id", "fod_id", "event_time", "acres", "base_acres"]
 
@@ -45,21 +45,22 @@ def growth_alerts(events: DataFrame, hours: int = 24, factor: float = 2.0) -> Da
 
 def refresh_alerts(spark: SparkSession, batch: DataFrame, events_path: str, events_schema: T.StructType, root: str) -> None:
     """Work out the alerts of the days that new events can change; replaying a batch changes nothing."""
-    touched = distinct_values(size_reports(batch), "event_date")
-    if not touched:
+    month = lambda moment: F.trunc(moment, "MM")
+    reports = size_reports(batch).select(F.explode(F.array("event_date", F.date_add("event_date", 1))).alias("day"))
+    changed = distinct_values(reports.select(month(F.col("day")).alias("month")), "month")
+    if not changed:
         return
-    day = dt.timedelta(days=1)
-    changed = sorted({d + k * day for d in touched for k in (0, 1)})
-    read = sorted({d - k * day for d in changed for k in (0, 1)})
-    events = partition_scoped(table_batch_scan(spark, events_path, events_schema), "event_date", read)
-    alerts = growth_alerts(events).withColumn("event_date", F.to_date("event_time")).where(F.col("event_date").isin(changed))
-    replace_partitions(spark, alerts, f"{root}/data", f"{root}/staging", ALERT_SCHEMA, "event_date",
-                       prepare=lambda d: d.repartitionByRange("event_date", "fod_id"))
+    day = F.col("event_date")  # the last day of the month before counts too
+    events = table_batch_scan(spark, events_path, events_schema).where(month(day).isin(changed) | month(F.date_add(day, 1)).isin(changed))
+    alerts = growth_alerts(events).withColumn("event_month", month(F.col("event_time"))).where(F.col("event_month").isin(changed))
+    replace_partitions(spark, alerts, f"{root}/data", f"{root}/staging", ALERT_SCHEMA, "event_month",
+                       prepare=lambda d: d.repartitionByRange("event_month", "fod_id"))
 
 
 def growth_alerts_job(spark: SparkSession, events_path: str, events_schema: T.StructType, root: str,
                       max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> None:
     """Stream the events stored since the last run and keep the alerts below ``root`` up to date."""
+    tune(spark)
     stream = table_stream_scan(spark, events_path, events_schema, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
