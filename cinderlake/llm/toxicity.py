@@ -4,8 +4,8 @@ A text is the set of its words and of their first letters, hashed. A linear mode
 up the weights of terms, and so misses what only a combination says, such as an insult
 beside the mention of a group. A factorization machine gives each term a short vector as
 well, and each pair of terms the product of its vectors, learnt jointly with the weights.
-Terms that tell nothing about the label are left out before training, so that a long
-text does not drown its few telling terms.
+Terms that tell nothing about the label, neither alone nor beside another one, are left
+out before training, so that a long text does not drown its few telling terms.
 """
 
 from __future__ import annotations
@@ -67,6 +67,26 @@ def telling_terms(found: list[np.ndarray], truth: np.ndarray, buckets: int, most
     return np.sort(best[(sure[best] > 2) & (seen[best] > 1)])
 
 
+def telling_pairs(found: list[np.ndarray], truth: np.ndarray, buckets: int, frequent: int = 2048, least: float = 9.0) -> np.ndarray:
+    """Buckets among the ``frequent`` most frequent ones that, beside another of them, tell the label.
+
+    Each may be of no use alone: this finds terms whose texts are toxic just as often as others,
+    unless both terms occur.
+    """
+    seen = np.bincount(np.concatenate(found), minlength=buckets)
+    terms = np.argsort(-seen, kind="stable")[:frequent]
+    terms = np.sort(terms[seen[terms] > 1])
+    both = np.zeros((2, len(terms), len(terms)), np.float32)
+    for low in range(0, len(found), 512):
+        x = np.array([np.isin(terms, f, assume_unique=True) for f in found[low:low + 512]], np.float32)
+        for total, rows in zip(both, (x, x[truth[low:low + 512] > 0])):
+            total += rows.T @ rows
+    share = truth.mean()
+    sure = np.abs(both[1] - both[0] * share) / np.sqrt(both[0] * share * (1 - share) + 1)
+    np.fill_diagonal(sure, 0)
+    return terms[sure.max(axis=1, initial=0) > least]
+
+
 def train_machine(found: list[np.ndarray], truth: np.ndarray, buckets: int, most: int = 4096, factors: int = 4,
                   steps: int = 2400, batch: int = 256, rate: float = 0.05, decay: float = 1e-4, seed: int = 0) -> FactorizationMachine:
     """Fit weights and vectors to the sets of terms by logistic loss, with adaptive steps."""
@@ -74,7 +94,7 @@ def train_machine(found: list[np.ndarray], truth: np.ndarray, buckets: int, most
     base = np.array(np.log(share / (1 - share)))
     if not 0 < truth.sum() < len(truth):
         return FactorizationMachine(buckets, np.zeros(0, np.int32), np.zeros(0), np.zeros((0, factors)), float(base))
-    terms = telling_terms(found, truth, buckets, most)
+    terms = np.union1d(telling_terms(found, truth, buckets, most), telling_pairs(found, truth, buckets))
     rng = np.random.default_rng(seed)
     weight, vectors = np.zeros(len(terms), np.float32), rng.normal(0, 0.01, (len(terms), factors)).astype(np.float32)
     slots = [np.flatnonzero(np.isin(terms, f, assume_unique=True)) for f in found]
