@@ -23,17 +23,25 @@ CATEGORICAL = ["state", "size_class"]
 NUMERIC = ["fire_year", "discovery_doy", "cont_doy", "log_size", "lat", "lon", "month", "duration", "records"]
 
 
-def cause_features(attributes: DataFrame, silver: DataFrame) -> DataFrame:
-    """Attribute columns (no cause) with the fire's silver dates and coordinates."""
-    s = silver.withColumn("FOD_ID", trim_ws(F.col("FOD_ID"))).groupBy("FOD_ID").agg(
+def silver_profile(silver: DataFrame) -> DataFrame:
+    """Place, season and duration of each fire id, over its silver rows."""
+    return silver.withColumn("FOD_ID", trim_ws(F.col("FOD_ID"))).groupBy("FOD_ID").agg(
         F.avg("LATITUDE").alias("lat"), F.avg("LONGITUDE").alias("lon"),
         F.min(F.month("DiscoveryDate")).alias("month"),
         F.max(F.datediff("ContDate", "DiscoveryDate")).alias("duration"),
         F.count(F.lit(1)).alias("records"))
+
+
+def _features(fires: DataFrame) -> DataFrame:
+    """The model's columns; a missing number is -1, a missing category a level of its own."""
+    return fires.withColumn("log_size", F.log1p(F.col("fire_size"))).select(
+        "FOD_ID", "cause_code", *CATEGORICAL, *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in NUMERIC])
+
+
+def cause_features(attributes: DataFrame, silver: DataFrame) -> DataFrame:
+    """Attribute columns (no cause) with the fire's silver dates and coordinates."""
     a = attributes.where(F.col("FOD_ID").rlike(r"^[0-9]+$"))
-    f = a.join(s, "FOD_ID", "left").withColumn("log_size", F.log1p(F.col("fire_size")))
-    return f.select("FOD_ID", "cause_code", *CATEGORICAL,
-                    *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in NUMERIC])
+    return _features(a.join(silver_profile(silver), "FOD_ID", "left"))
 
 
 def labelled(features: DataFrame, causes: DataFrame) -> DataFrame:
@@ -67,3 +75,18 @@ def cause_classifier(attributes: DataFrame, silver: DataFrame, causes: DataFrame
     model = fit(data.where(~is_test()))
     model.write().overwrite().save(model_path)
     return score(PipelineModel.load(model_path), data.where(is_test()))
+
+
+def cause_share_by_extraction_day(lineage: DataFrame, attributes: DataFrame, model_path: str) -> DataFrame:
+    """Predicted share of natural causes among the silver rows that each extraction day brought.
+
+    ``lineage`` holds silver rows with the extraction day they came from. The saved model
+    scores each fire id once, also one whose cause is known or whose attributes are
+    missing; each of its silver rows then counts with that score.
+    """
+    fires = _features(silver_profile(lineage).join(attributes, "FOD_ID", "left"))
+    scores = score(PipelineModel.load(model_path), fires).select("FOD_ID", "p_natural")
+    rows = lineage.where("ExtractionDate IS NOT NULL").select("ExtractionDate", trim_ws(F.col("FOD_ID")).alias("FOD_ID"))
+    return (rows.groupBy("ExtractionDate", "FOD_ID").agg(F.count(F.lit(1)).alias("n")).join(scores, "FOD_ID")
+            .groupBy("ExtractionDate").agg(F.sum("n").cast("bigint").alias("fires"),
+                                           (F.sum(F.col("n") * F.col("p_natural")) / F.sum("n")).alias("natural_share")))

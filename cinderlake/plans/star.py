@@ -3,6 +3,8 @@
 Surrogate keys are hashes of natural keys, so they are stable across rebuilds
 and need no lookup table. Dimensions are derived from the mart and the two
 small dimension tables; the date dimension is generated from the fact's range.
+
+The same star can be published as permanent views, which later sessions query by name.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cinderlake.functions.text import trim_ws
 from cinderlake.plans import schemas as S
+from cinderlake.plans.layout import MartLayout
 
 
 def sk(*cols: str) -> F.Column:
@@ -54,4 +57,57 @@ GROUP BY c.cause_class, d.year
 """
 
 
-__all__ = ["S", "register_star_views", "star_schema"]
+# Permanent views by name, dimensions first; they read the mart's tables by name, so they follow every rebuild.
+CATALOG_VIEWS = {
+    "unit": """
+SELECT sha2(unit_id, 256) AS unit_key, unit_id, trim(unit_name) AS unit_name, agency_code, state, unit_level, parent_unit_id
+FROM {units}""",
+    "cause": """
+SELECT sha2(CAST(cause_code AS STRING), 256) AS cause_key, cause_code, cause_descr, cause_class
+FROM {causes}""",
+    "date": """
+SELECT date_format(Date, 'yyyy-MM-dd') AS date_key, Date, year(Date) AS year, month(Date) AS month,
+       dayofyear(Date) AS day_of_year, dayofweek(Date) AS day_of_week
+FROM (SELECT DISTINCT Date FROM {gold} WHERE Date IS NOT NULL)""",
+    "fire_day": """
+SELECT sha2(to_json(struct(g.DiscoveryDate, g.ContDate, g.Latitude, g.Longitude, g.Date)), 256) AS fire_day_key,
+       u.unit_key, c.cause_key, date_format(g.Date, 'yyyy-MM-dd') AS date_key,
+       g.FireID, g.DiscoveryDate, g.ContDate, g.Date, g.Latitude, g.Longitude, a.state, a.fire_size
+FROM {gold} g
+LEFT JOIN {attributes} a ON a.FOD_ID = regexp_replace(g.FireID, '^\\\\s+|\\\\s+$', '')
+LEFT JOIN {database}.unit u ON u.unit_id = a.unit_id
+LEFT JOIN {database}.cause c ON c.cause_code = a.cause_code""",
+}
+
+
+def publish_star_views(spark: SparkSession, layout: MartLayout, units_path: str, causes_path: str) -> str:
+    """Store the star schema as views in the gold database and return its name; publishing again replaces them.
+
+    ``fire_day`` has one row per gold row, the dimensions ``unit``, ``cause`` and ``date``
+    one per member, without a row for 'unknown': a fact without a member has a NULL key.
+    The dimension tables are read from the Parquet files at the two paths.
+    """
+    names = {"gold": f"`{layout.gold_db}`.arch_fireday", "attributes": f"`{layout.attribute_db}`.fires",
+             "database": f"`{layout.gold_db}`", "units": f"parquet.`{units_path}`", "causes": f"parquet.`{causes_path}`"}
+    for view, query in CATALOG_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{layout.gold_db}`.`{view}` AS {query.format(**names)}")
+    return layout.gold_db
+
+
+def audit_star_views(spark: SparkSession, database: str) -> DataFrame:
+    """Rows and distinct keys of each published view, and the fact rows that refer to it.
+
+    Read through a new session, as any later user of the views would.
+    """
+    reader = spark.newSession()
+    fact = reader.table(f"`{database}`.fire_day").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("fire_day_key").alias("keys"),
+        *[F.count(f"{v}_key").alias(v) for v in ("unit", "cause", "date")]).first()
+    found = [("fire_day", fact["rows"], fact["keys"], fact["rows"])]
+    for view in ("unit", "cause", "date"):
+        n = reader.table(f"`{database}`.`{view}`").agg(F.count(F.lit(1)), F.count_distinct(f"{view}_key")).first()
+        found.append((view, n[0], n[1], fact[view]))
+    return spark.createDataFrame(found, "view_name string, rows bigint, keys bigint, fact_rows bigint")
+
+
+__all__ = ["S", "audit_star_views", "publish_star_views", "register_star_views", "star_schema"]
