@@ -33,3 +33,18 @@ def partition_scoped(target: DataFrame, col: str, values: Sequence) -> DataFrame
     if len(vals) != len(values):
         cond = cond | F.col(col).isNull()
     return target.where(cond)
+
+
+def range_scoped(target: DataFrame, col: str, values: Sequence, most_ranges: int = 50) -> DataFrame:
+    """Restrict a table to ranges that cover all ``values``, cut at the widest gaps between them.
+
+    Unlike a long list, ranges reach the Parquet reader, which then skips the row groups
+    of a table laid out by ``col``. Rows between the values may stay.
+    """
+    vals = sorted(v for v in values if v is not None)
+    gaps = sorted(range(1, len(vals)), key=lambda i: vals[i] - vals[i - 1], reverse=True)[:most_ranges - 1]
+    cond = F.col(col).isNull() if len(vals) != len(values) else F.lit(False)
+    starts = [0, *sorted(gaps)] if vals else []
+    for start, end in zip(starts, [*starts[1:], len(vals)]):
+        cond = cond | F.col(col).between(vals[start], vals[end - 1])
+    return target.where(cond)

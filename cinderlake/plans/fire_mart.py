@@ -90,6 +90,10 @@ def read_bronze(spark: SparkSession, layout: MartLayout) -> DataFrame:
 
 # ---------------------------------------------------------------- silver
 
+# Small files that an event date may gather before a run merges them: late rows reach many dates, a few at a time.
+UPKEEP_SPARE_FILES = 8
+
+
 def parse_fire_dates(df: DataFrame, rollover: bool = False) -> DataFrame:
     """Add DiscoveryDate, ContDate and a quarantine ``reason`` to raw fire rows.
 
@@ -140,8 +144,8 @@ def first_arrivals(candidates: DataFrame) -> DataFrame:
     return first_per_key(candidates, S.SILVER_KEY, ["ExtractionDate", "FOD_ID"]).select(*S.SILVER_COLUMNS)
 
 
-def cleanse_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: MartLayout) -> None:
-    """Quarantine undatable rows, then insert the batch's new silver keys.
+def cleanse_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout: MartLayout) -> list:
+    """Quarantine undatable rows, then insert the batch's new silver keys; return the event dates that gained rows.
 
     The quarantine write replaces its ``batch_id`` partition, so a replayed
     batch leaves it unchanged. The silver insert is scoped to the event dates
@@ -153,9 +157,10 @@ def cleanse_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout:
          .partitionBy("batch_id").parquet(layout.quarantine_path))
         new_keys = first_arrivals(silver_candidates(parsed)).persist()
         try:
-            if not new_keys.isEmpty():
-                insert_if_absent(spark, new_keys, layout.silver_path, S.SILVER_KEY, S.SILVER_SCHEMA,
-                                 partition_col="DiscoveryDate", spread_cols=["LATITUDE", "LONGITUDE"])
+            if new_keys.isEmpty():
+                return []
+            return insert_if_absent(spark, new_keys, layout.silver_path, S.SILVER_KEY, S.SILVER_SCHEMA,
+                                    partition_col="DiscoveryDate", spread_cols=["LATITUDE", "LONGITUDE"])
         finally:
             new_keys.unpersist()
     finally:
@@ -164,7 +169,7 @@ def cleanse_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout:
 
 def silver_cleanse(spark: SparkSession, layout: MartLayout, max_files_per_trigger: int | None = None,
                    timeout_s: float | None = None, compact: bool = True) -> None:
-    """Cleanse new bronze rows into silver, register silver, then compact it.
+    """Cleanse new bronze rows into silver, register silver, then compact the event dates that gained many files.
 
     A compaction that an earlier run left half applied is finished first.
     """
@@ -174,20 +179,22 @@ def silver_cleanse(spark: SparkSession, layout: MartLayout, max_files_per_trigge
     source = ["FileSource"] if storage.exists(spark, layout.withdrawn_path) else []
     stream = required_fields(stream.select(*S.SILVER_INPUT, *source), S.REQUIRED_FIELDS)
 
+    grown = set()
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        cleanse_batch(spark, without_withdrawn(spark, batch, layout), batch_id, layout)
+        grown.update(cleanse_batch(spark, without_withdrawn(spark, batch, layout), batch_id, layout))
 
     drain_available(micro_batch_sink(stream, process, layout.silver_checkpoint), timeout_s)
     if storage.exists(spark, layout.silver_path):
         register_table(spark, layout.silver_db, "fires", layout.silver_path, S.SILVER_SCHEMA, "DiscoveryDate")
-        if compact:
-            compact_silver(spark, layout)
+        if compact and grown:
+            compact_silver(spark, layout, partitions=list(grown), spare_files=UPKEEP_SPARE_FILES)
 
 
-def compact_silver(spark: SparkSession, layout: MartLayout, target_rows: int = 1_000_000) -> DataFrame:
+def compact_silver(spark: SparkSession, layout: MartLayout, target_rows: int = 1_000_000, **options) -> DataFrame:
     layout = current(spark, layout)
     return compact_table(spark, layout.silver_path, S.SILVER_SCHEMA, "DiscoveryDate", target_rows,
-                         layout.silver_staging)
+                         layout.silver_staging, **options)
 
 
 def read_silver(spark: SparkSession, layout: MartLayout) -> DataFrame:
@@ -218,7 +225,7 @@ def expand_batch(spark: SparkSession, batch: DataFrame, layout: MartLayout) -> N
     try:
         if not rows.isEmpty():
             insert_if_absent(spark, rows, layout.gold_path, S.GOLD_KEY, S.GOLD_SCHEMA,
-                             scope_col="DiscoveryDate", sort_within=["DiscoveryDate"])
+                             cluster_col="DiscoveryDate", spread_cols=["Latitude", "Longitude"])
     finally:
         rows.unpersist()
 
@@ -240,13 +247,13 @@ def gold_day_grain(spark: SparkSession, layout: MartLayout, timeout_s: float | N
     if storage.exists(spark, layout.gold_path):
         register_table(spark, layout.gold_db, "arch_fireday", layout.gold_path, S.GOLD_SCHEMA)
         if compact:
-            compact_gold(spark, layout)
+            compact_gold(spark, layout, spare_files=UPKEEP_SPARE_FILES)
 
 
-def compact_gold(spark: SparkSession, layout: MartLayout, target_rows: int = 4_000_000) -> DataFrame:
+def compact_gold(spark: SparkSession, layout: MartLayout, target_rows: int = 4_000_000, **options) -> DataFrame:
     layout = current(spark, layout)
     return compact_table(spark, layout.gold_path, S.GOLD_SCHEMA, None, target_rows, layout.gold_staging,
-                         sort_by=["DiscoveryDate"])
+                         sort_by=["DiscoveryDate"], **options)
 
 
 def read_gold(spark: SparkSession, layout: MartLayout) -> DataFrame:
@@ -313,7 +320,8 @@ def build_generation(spark: SparkSession, bronze: DataFrame, new: MartLayout) ->
     finally:
         silver.unpersist()
     gold = day_grain(table_batch_scan(spark, new.silver_path, S.SILVER_SCHEMA))
-    gold.sortWithinPartitions("DiscoveryDate").write.mode("errorifexists").parquet(new.gold_path)
+    (spread_by_partition(gold, "DiscoveryDate", ["Latitude", "Longitude"]).sortWithinPartitions("DiscoveryDate").write
+     .mode("errorifexists").parquet(new.gold_path))
     seen = table_stream_scan(spark, new.silver_path, S.SILVER_SCHEMA, ignore_missing_files=True)
     drain_available(micro_batch_sink(seen, lambda batch, batch_id: None, new.gold_checkpoint))
 

@@ -2,7 +2,8 @@
 
 A partition should have ``ceil(rows / target_rows)`` files. It is rewritten if it has
 more and that number is one, or if it has over twice as many: a large partition that
-gains files with every run is thus rewritten rarely, not every time.
+gains files with every run is thus rewritten rarely, not every time. Routine upkeep
+looks only at the partitions that a run added to, and tolerates a few small files in each.
 The rewrite goes through :func:`replace_partitions`, so a staged copy is kept
 until the overwrite has succeeded. Rows are unchanged.
 
@@ -20,12 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinderlake import storage
+from cinderlake.operators.joins import partition_scoped
 from cinderlake.streaming.replace import replace_partitions
 
 
-def file_profile(spark: SparkSession, path: str, schema: T.StructType, partition_col: str | None) -> DataFrame:
-    """Rows and files per partition (one row when unpartitioned), computed by Spark."""
-    df = spark.read.schema(schema).parquet(path).select(
+def file_profile(spark: SparkSession, path: str, schema: T.StructType, partition_col: str | None,
+                 partitions: list | None = None) -> DataFrame:
+    """Rows and files per partition (one row when unpartitioned), of all partitions or the given ones."""
+    df = spark.read.schema(schema).parquet(path)
+    if partition_col and partitions is not None:
+        df = partition_scoped(df, partition_col, partitions)
+    df = df.select(
         *( [partition_col] if partition_col else [] ), F.col("_metadata.file_path").alias("_file"))
     group = [partition_col] if partition_col else []
     return df.groupBy(*group).agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -34,19 +40,22 @@ def file_profile(spark: SparkSession, path: str, schema: T.StructType, partition
 
 def compact_table(spark: SparkSession, path: str, schema: T.StructType, partition_col: str | None = None,
                   target_rows: int = 1_000_000, staging_root: str | None = None,
-                  sort_by: list[str] | None = None) -> DataFrame:
-    """Compact ``path``; return rows, files_before and files_after per partition.
+                  sort_by: list[str] | None = None, partitions: list | None = None,
+                  spare_files: int = 0) -> DataFrame:
+    """Compact ``path``, or only its ``partitions``; return rows, files_before and files_after of each.
 
+    ``spare_files`` is how many files more than the rule allows a partition may have.
     The result is a small table with one row per partition (bounded by the
     number of partitions, not by the data).
     """
     staging_root = staging_root or f"{path.rstrip('/')}_staging"
     if not storage.exists(spark, path):
         return spark.createDataFrame([], "partition_value string, rows bigint, files_before bigint, files_after bigint")
-    before = file_profile(spark, path, schema, partition_col).collect()
+    before = file_profile(spark, path, schema, partition_col, partitions).collect()
     pv = (lambda r: r[partition_col]) if partition_col else (lambda r: None)
     wanted = {pv(r): math.ceil(r["rows"] / target_rows) for r in before}
-    fragmented = {pv(r): wanted[pv(r)] for r in before if r["files"] > wanted[pv(r)] * (2 if wanted[pv(r)] > 1 else 1)}
+    fragmented = {pv(r): wanted[pv(r)] for r in before
+                  if r["files"] > wanted[pv(r)] * (2 if wanted[pv(r)] > 1 else 1) + spare_files}
     if fragmented:
         df = spark.read.schema(schema).parquet(path)
         if partition_col:
@@ -58,12 +67,16 @@ def compact_table(spark: SparkSession, path: str, schema: T.StructType, partitio
             df = df.join(plan, partition_col)
             salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames()]), F.col("_files"))
             df = df.withColumn("_salt", salt).repartition(sum(fragmented.values()), partition_col, "_salt").drop("_salt", "_files")
+        elif sort_by:
+            df = df.repartitionByRange(*fragmented.values(), *sort_by)
         else:
             df = df.repartition(*fragmented.values())
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)
         replace_partitions(spark, df, path, staging_root, schema, partition_col)
-    after = {pv(r): int(r["files"]) for r in file_profile(spark, path, schema, partition_col).collect()}
-    rows = [(None if k is None else str(k), n, f, after.get(k, 0)) for k, (n, f) in
+    after = {}
+    if fragmented:
+        after = {pv(r): int(r["files"]) for r in file_profile(spark, path, schema, partition_col, list(fragmented)).collect()}
+    rows = [(None if k is None else str(k), n, f, after.get(k, f)) for k, (n, f) in
             ((pv(r), (int(r["rows"]), int(r["files"]))) for r in before)]
     return spark.createDataFrame(rows, "partition_value string, rows bigint, files_before bigint, files_after bigint")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cinderlake import storage
-from cinderlake.operators.joins import null_safe_anti_join, partition_scoped
+from cinderlake.operators.joins import null_safe_anti_join, partition_scoped, range_scoped
 
 
 def partitioned_append_sink(stream: DataFrame, path: str, checkpoint: str,
@@ -83,38 +83,52 @@ def spread_by_partition(df: DataFrame, partition_col: str, spread_cols: Sequence
 
 
 def absent_rows(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str], schema: T.StructType,
-                scope: str | None = None) -> DataFrame:
-    """Rows of ``batch`` whose key the table at ``path`` lacks, reading only the ``scope`` values touched."""
+                partition_col: str | None = None, cluster_col: str | None = None) -> DataFrame:
+    """Rows of ``batch`` whose key the table at ``path`` lacks.
+
+    The table is read only in the partitions that the batch touches, or else in the ranges of
+    ``cluster_col`` that it touches.
+    """
     if table_exists(spark, path):
         target = spark.read.schema(schema).parquet(path)
-        if scope:
-            target = partition_scoped(target, scope, distinct_values(batch, scope))
+        if partition_col:
+            target = partition_scoped(target, partition_col, distinct_values(batch, partition_col))
+        elif cluster_col:
+            target = range_scoped(target, cluster_col, distinct_values(batch, cluster_col))
         batch = null_safe_anti_join(batch, target, keys)
     return batch.select(*schema.fieldNames())
 
 
 def insert_if_absent(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
                      schema: T.StructType, partition_col: str | None = None,
-                     scope_col: str | None = None, sort_within: Sequence[str] = (),
-                     spread_cols: Sequence[str] = ()) -> None:
-    """Append the rows of ``batch`` whose key is not in the table at ``path``.
+                     cluster_col: str | None = None, spread_cols: Sequence[str] = ()) -> list:
+    """Append the rows of ``batch`` whose key is not in the table at ``path``; return the partitions that grew.
 
-    The target is read only in the partitions (or, unpartitioned, the
-    ``scope_col`` values) the batch touches, as typed literals so the scan
-    prunes. Partitioned writes go through :func:`spread_by_partition`.
+    A table is either partitioned by ``partition_col`` or, with few large files, laid out in
+    the order of ``cluster_col``; both keep the search for existing keys small. Writes go
+    through :func:`spread_by_partition`. The new rows are worked out once and kept for it.
     """
-    new_rows = absent_rows(spark, batch, path, keys, schema, partition_col or scope_col)
-    writer = spread_by_partition(new_rows, partition_col, spread_cols) if partition_col else new_rows
-    if sort_within:
-        writer = writer.sortWithinPartitions(*sort_within)
-    # Task outputs are moved into place at task commit, so job commit does not
-    # rename every file of a many-partition append serially. A failed append
-    # may leave some committed files; the next run of the same batch sees
-    # their keys and inserts only the rest.
-    out = writer.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-    if partition_col:
-        out = out.partitionBy(partition_col)
-    out.parquet(path)
+    layout_col = partition_col or cluster_col
+    new_rows = absent_rows(spark, batch, path, keys, schema, partition_col, cluster_col).persist()
+    try:
+        if new_rows.isEmpty() and table_exists(spark, path):
+            return []
+        # asked before the write: Spark works cached rows out anew once the path they were compared with changes
+        grown = distinct_values(new_rows, partition_col) if partition_col else []
+        writer = spread_by_partition(new_rows, layout_col, spread_cols) if layout_col else new_rows
+        if cluster_col:
+            writer = writer.sortWithinPartitions(cluster_col)
+        # Task outputs are moved into place at task commit, so job commit does not
+        # rename every file of a many-partition append serially. A failed append
+        # may leave some committed files; the next run of the same batch sees
+        # their keys and inserts only the rest.
+        out = writer.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        if partition_col:
+            out = out.partitionBy(partition_col)
+        out.parquet(path)
+        return grown
+    finally:
+        new_rows.unpersist()
 
 
 def with_batch_id(df: DataFrame, batch_id: int, col: str = "batch_id") -> DataFrame:
