@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cinderlake.functions.text import trim_ws
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,6 +45,13 @@ def date_from_year_day(year, day, on_error: str = "raise") -> Column:
     return checked.otherwise(F.raise_error(msg))
 
 
+def date_from_julian_day(day) -> Column:
+    """The date in which a Julian day number falls ('2440587.5' is 1970-01-01), NULL if it isn't one of years 1 to 9999."""
+    days = trim_ws(day).try_cast("double") - 2440587.5
+    first, end = -719162, 2932897  # 0001-01-01 and the day after 9999-12-31; NaN is greater than any number
+    return F.when((days >= first) & (days < end), F.date_add(F.lit("1970-01-01").cast("date"), F.floor(days).cast("int")))
+
+
 def parse_iso_date(c, on_error: str = "raise") -> Column:
     """Strict ``yyyy-MM-dd`` parse of text (a cast would also accept '2022')."""
     x = _col(c)

@@ -26,6 +26,7 @@ from cinderlake.functions.text import lenient_int, trim_ws
 from cinderlake.operators.dedup import first_per_key
 from cinderlake.operators.transforms import explode_days, file_lineage, rename_projection, required_fields
 from cinderlake.plans import schemas as S
+from cinderlake.plans.field_repair import REPAIR_INPUT, parse_repaired
 from cinderlake.plans.generations import current, following, publish
 from cinderlake.plans.layout import MartLayout
 from cinderlake.sources.files import day_folder_glob, table_batch_scan, table_stream_scan, tsv_stream_scan
@@ -120,9 +121,14 @@ def parse_fire_dates(df: DataFrame, rollover: bool = False) -> DataFrame:
                                            .otherwise(F.date_add(cont_jan1, cont - 1)))))
 
 
-def loadable_rows(bronze: DataFrame, extra=(), rollover: bool = False) -> DataFrame:
-    """Bronze rows that pass the required-field filter, with parsed dates and reason."""
-    return parse_fire_dates(required_fields(bronze.select(*S.SILVER_INPUT, *extra), S.REQUIRED_FIELDS), rollover)
+def loadable_rows(bronze: DataFrame, extra=(), rollover: bool = False, repair: bool = False) -> DataFrame:
+    """Bronze rows that pass the required-field filter, with parsed dates and reason.
+
+    With ``repair``, missing and damaged fields are first replaced from redundant ones of the same row.
+    """
+    if not repair:
+        return parse_fire_dates(required_fields(bronze.select(*S.SILVER_INPUT, *extra), S.REQUIRED_FIELDS), rollover)
+    return parse_repaired(bronze.select(*S.SILVER_INPUT, *REPAIR_INPUT, *extra), rollover)
 
 
 def quarantine_rows(parsed: DataFrame, batch_id: int) -> DataFrame:
@@ -151,7 +157,7 @@ def cleanse_batch(spark: SparkSession, batch: DataFrame, batch_id: int, layout:
     batch leaves it unchanged. The silver insert is scoped to the event dates
     the batch holds.
     """
-    parsed = loadable_rows(batch, rollover=layout.rollover).persist()
+    parsed = loadable_rows(batch, rollover=layout.rollover, repair=layout.repair).persist()
     try:
         (quarantine_rows(parsed, batch_id).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(layout.quarantine_path))
@@ -177,7 +183,10 @@ def silver_cleanse(spark: SparkSession, layout: MartLayout, max_files_per_trigge
     recover_staged(spark, layout.silver_path, layout.silver_staging, S.SILVER_SCHEMA, "DiscoveryDate")
     stream = table_stream_scan(spark, layout.bronze_path, S.BRONZE_SCHEMA, max_files_per_trigger)
     source = ["FileSource"] if storage.exists(spark, layout.withdrawn_path) else []
-    stream = required_fields(stream.select(*S.SILVER_INPUT, *source), S.REQUIRED_FIELDS)
+    if layout.repair:
+        stream = required_fields(stream.select(*S.SILVER_INPUT, *REPAIR_INPUT, *source), ["FOD_ID"])
+    else:
+        stream = required_fields(stream.select(*S.SILVER_INPUT, *source), S.REQUIRED_FIELDS)
 
     grown = set()
 
@@ -311,14 +320,15 @@ def build_generation(spark: SparkSession, bronze: DataFrame, new: MartLayout) ->
     mart as it was. Incremental runs then go on from the new tables: their files are marked
     as read in the new gold checkpoint without reading them.
     """
-    parsed = loadable_rows(bronze, rollover=new.rollover)
-    quarantine_rows(parsed, 0).write.mode("errorifexists").partitionBy("batch_id").parquet(new.quarantine_path)
+    parsed = loadable_rows(bronze, rollover=new.rollover, repair=new.repair).persist()  # read twice
     silver = first_arrivals(silver_candidates(parsed)).persist()
     try:
+        quarantine_rows(parsed, 0).write.mode("errorifexists").partitionBy("batch_id").parquet(new.quarantine_path)
         (spread_by_partition(silver, "DiscoveryDate", ["LATITUDE", "LONGITUDE"]).write.mode("errorifexists")
          .partitionBy("DiscoveryDate").parquet(new.silver_path))
     finally:
         silver.unpersist()
+        parsed.unpersist()
     gold = day_grain(table_batch_scan(spark, new.silver_path, S.SILVER_SCHEMA))
     (spread_by_partition(gold, "DiscoveryDate", ["Latitude", "Longitude"]).sortWithinPartitions("DiscoveryDate").write
      .mode("errorifexists").parquet(new.gold_path))
@@ -357,6 +367,16 @@ def switch_rollover(spark: SparkSession, layout: MartLayout, rollover: bool = Tr
     return mart_backfill(spark, layout, rollover=rollover)
 
 
+def switch_repair(spark: SparkSession, layout: MartLayout, repair: bool = True) -> DataFrame:
+    """Switch the mart to repaired fields, or back, and return the new silver.
+
+    Fires whose dates or place are missing or damaged are then loaded with those that the same
+    raw row states in other fields. Bronze stays as it is. Later runs keep the setting.
+    """
+    mart_backfill(spark, layout, repair=repair)
+    return read_silver(spark, layout)
+
+
 def withdraw_extraction_day(spark: SparkSession, layout: MartLayout, day: str) -> DataFrame:
     """Take a faulty delivery out of bronze, silver and gold, as if it had never been loaded; return gold.
 

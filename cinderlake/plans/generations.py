@@ -17,13 +17,16 @@ from pyspark.sql import SparkSession
 from cinderlake import storage
 from cinderlake.plans.layout import MartLayout
 
+#: The options a mart can be built with, as they are until it is rebuilt with others.
+PLAIN = {"rollover": False, "repair": False}
+
 
 def current(spark: SparkSession, layout: MartLayout) -> MartLayout:
     """The layout with the generation and options in force, whichever the given one names."""
     published = [f for f in storage.list_files(spark, layout.generations_dir) if f.endswith(".json")]
     if not published:
-        return replace(layout, generation=0, rollover=False)
-    return replace(layout, **json.loads(storage.read_text(spark, published[-1])))
+        return replace(layout, generation=0, **PLAIN)
+    return replace(layout, **PLAIN | json.loads(storage.read_text(spark, published[-1])))
 
 
 def following(spark: SparkSession, layout: MartLayout, **options) -> MartLayout:
@@ -42,4 +45,4 @@ def _folders(layout: MartLayout) -> list[str]:
 def publish(spark: SparkSession, layout: MartLayout) -> None:
     """Make the layout's generation the one in force."""
     name = f"{layout.generations_dir}/{layout.generation:09d}.json"
-    storage.write_text(spark, name, json.dumps({"generation": layout.generation, "rollover": layout.rollover}))
+    storage.write_text(spark, name, json.dumps({"generation": layout.generation} | {option: getattr(layout, option) for option in PLAIN}))

@@ -44,10 +44,10 @@ def current_versions(messages: DataFrame) -> DataFrame:
                          descending=True).select(*STATE_COLUMNS)
 
 
-def daily_versions(messages: DataFrame) -> DataFrame:
-    """Per fire and day, the last report of that day."""
-    return first_per_key(messages.select(*STATE_COLUMNS, "snapshot_id"), ["fod_id", "snapshot_date"],
-                         DAY_VERSION_ORDER, descending=True).select(*STATE_COLUMNS)
+def daily_versions(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Per fire and day, the last report of that day, with ``extra`` columns of it."""
+    return first_per_key(messages.select(*STATE_COLUMNS, "snapshot_id", *extra), ["fod_id", "snapshot_date"],
+                         DAY_VERSION_ORDER, descending=True).select(*STATE_COLUMNS, *extra)
 
 
 def split_open_closed(current: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -22,6 +22,7 @@ class MartLayout:
     attribute_db: str = "fire_attributes_silver"
     generation: int = 0
     rollover: bool = False
+    repair: bool = False
 
     def _t(self, *parts: str) -> str:
         return "/".join([self.curated_root.rstrip("/"), *parts])
@@ -87,6 +88,19 @@ class MartLayout:
     def gold_staging(self) -> str:
         return self._g("gold", "arch_fireday", "staging")
 
+    # archive of current records
+    @property
+    def archive_path(self) -> str:
+        return self._t("gold", "current_fireday", "data")
+
+    @property
+    def archive_checkpoint(self) -> str:
+        return self._t("gold", "current_fireday", "checkpoint")
+
+    @property
+    def archive_staging(self) -> str:
+        return self._t("gold", "current_fireday", "staging")
+
     # attribute mart
     @property
     def attributes_path(self) -> str:

@@ -16,6 +16,13 @@ def unit_hierarchy_paths(units: DataFrame) -> DataFrame:
     return walk_to_root(units, "unit_id", "parent_unit_id").drop("ancestors")
 
 
+def areas_of_units(units: DataFrame) -> DataFrame:
+    """``(unit_id, area_id)``: the first unit of level 'area' on the way up from each unit, itself included."""
+    above = walk_to_root(units).select("unit_id", F.posexplode("ancestors").alias("depth", "area_id"))
+    areas = units.where("unit_level = 'area'").select(F.col("unit_id").alias("area_id"))
+    return above.join(areas, "area_id").groupBy("unit_id").agg(F.max_by("area_id", "depth").alias("area_id"))
+
+
 def unit_containment_hours(log: DataFrame, units: DataFrame) -> DataFrame:
     """Median hours from discovery to containment, per unit and all units below it.
 

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from cinderlake.plans import incidents as I
+from cinderlake.plans import situation as D
 from cinderlake.plans import units as U
 
 QUERIES = {
@@ -21,8 +22,9 @@ QUERIES = {
     "log_event_gaps": I.q_log_event_gaps,
     "orphan_unit_refs": I.q_orphan_unit_refs,
     "unit_containment_hours": U.q_unit_containment_hours,
+    "daily_situation_report": D.q_daily_situation_report,
 }
-REFERENCE_SQL = I.REFERENCE_SQL | {"unit_containment_hours": U.UNIT_CONTAINMENT_SQL}
+REFERENCE_SQL = I.REFERENCE_SQL | {"unit_containment_hours": U.UNIT_CONTAINMENT_SQL, "daily_situation_report": D.DAILY_SITUATION_SQL}
 
 
 def norm(v):
