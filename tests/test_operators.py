@@ -71,3 +71,12 @@ def test_proximity_components_match_brute_force(spark):
         groups.setdefault(r.component, set()).add(r.id)
     assert {frozenset(g) for g in groups.values()} == brute_components(points, REACH)
     assert all(r.component == min(groups[r.component]) for r in comp)
+
+
+def test_links_do_not_depend_on_the_width_of_blocks(spark):
+    rng = random.Random(11)
+    day = dt.date(2020, 1, 1)
+    points = [(i, day, rng.randint(-2 * REACH, 2 * REACH), rng.randint(-6, 6) * REACH + rng.choice([0, 0, 1, -1, 99])) for i in range(300)]
+    df = spark.createDataFrame(points, "id long, Date date, y long, x long")
+    narrow, middle, whole = (sorted(map(tuple, proximity_edges(df, block_reaches=n).collect())) for n in (1, 3, 1_000_000))
+    assert narrow == middle == whole and whole
