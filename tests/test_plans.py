@@ -6,6 +6,7 @@ import re
 from cinderlake.plans import fire_mart as M
 from cinderlake.plans import schemas as S
 from cinderlake.operators.joins import range_scoped
+from cinderlake import storage
 from cinderlake.streaming.compaction import compact_table
 from cinderlake.streaming.sinks import absent_rows, insert_if_absent
 
@@ -72,6 +73,22 @@ def test_upkeep_tolerates_spare_files_and_looks_only_at_given_partitions(spark,
     assert spark.read.schema(S.SILVER_SCHEMA).parquet(path).distinct().count() == 8
 
 
+def test_compaction_stages_many_partitions_in_few_files(spark, tmp_path, monkeypatch):
+    path, staged = str(tmp_path / "silver"), []
+    first = dt.date(2005, 1, 1)
+    rows = [(first + dt.timedelta(days=d),) * 2 + (float(n), 2.0, str(n)) for d in range(30) for n in range(2)]
+    rows += [(first, first, float(n), 2.0, str(n)) for n in range(2, 40)]
+    for part in (rows[::3], rows[1::3], rows[2::3]):
+        spark.createDataFrame(part, S.SILVER_SCHEMA).repartition(4).write.mode("append").partitionBy("DiscoveryDate").parquet(path)
+    delete = storage.delete_tree
+    monkeypatch.setattr(storage, "delete_tree", lambda s, folder: (staged.append(storage.list_dirs(s, folder)), delete(s, folder)))
+    done = {r.partition_value: r for r in compact_table(spark, path, S.SILVER_SCHEMA, "DiscoveryDate", target_rows=10).collect()}
+    assert staged == [[]]  # one replacement, without a folder for each partition
+    assert done["2005-01-01"].rows == 40 and 1 < done["2005-01-01"].files_after <= 4
+    assert len(done) == 30 and all(r.files_after == 1 for day, r in done.items() if day != "2005-01-01")
+    assert sorted(map(tuple, spark.read.schema(S.SILVER_SCHEMA).parquet(path).select(*S.SILVER_COLUMNS).collect())) == sorted(rows)
+
+
 def test_silver_batch_plan_is_native(spark):
     df = spark.createDataFrame([("1", "2005", "33", "35", "40.5", "-121.0", "2022-10-01")],
                                ", ".join(f"{c} string" for c in S.SILVER_INPUT))
