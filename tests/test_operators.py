@@ -7,7 +7,8 @@ from cinderlake.operators.dedup import dedup_by_key, first_per_key
 from cinderlake.operators.graph import connected_components
 from cinderlake.operators.hierarchy import walk_to_root
 from cinderlake.operators.joins import null_safe_anti_join
-from cinderlake.plans.clusters import REACH, proximity_edges
+from cinderlake.plans import schemas as S
+from cinderlake.plans.clusters import REACH, fire_cluster_components, proximity_edges
 
 
 def test_first_per_key_nulls_and_hot_key(spark):
@@ -80,3 +81,13 @@ def test_links_do_not_depend_on_the_width_of_blocks(spark):
     df = spark.createDataFrame(points, "id long, Date date, y long, x long")
     narrow, middle, whole = (sorted(map(tuple, proximity_edges(df, block_reaches=n).collect())) for n in (1, 3, 1_000_000))
     assert narrow == middle == whole and whole
+
+
+def test_clusters_send_no_table_whole_to_every_task(spark):
+    day = dt.date(2005, 7, 1)
+    gold = spark.createDataFrame([(str(n), day, day, day, 40.0 + 0.04 * n, -120.0) for n in range(3)] + [("9", day, day, day, 50.0, -120.0)],
+                                 S.GOLD_SCHEMA)
+    found = fire_cluster_components(gold)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
+    assert {r.FireID: (r.cluster_id, r.cluster_size) for r in found.collect()} == {"0": ("0", 3), "1": ("0", 3), "2": ("0", 3), "9": ("9", 1)}
