@@ -1,6 +1,6 @@
 """Alerts for fires whose reported size at least doubled within a day.
 
-The stored incident events are the input: each event once, partitioned by event day. An
+The stored incident events are the input: each event once, partitioned by event month. An
 event can be late, and then it may raise an alert for an event that came long before it.
 So the alerts of the months that a new event can change are worked out anew from the stored
 events. Months, because alerts are rare: a partition for each day would hold a few rows. More events can only lower the size that a report is compared
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinderlake.operators.joins import partition_scoped
 from cinderlake.session import tune
 from cinderlake.sources.files import table_batch_scan, table_stream_scan
 from cinderlake.streaming.replace import replace_partitions
@@ -46,12 +47,14 @@ def growth_alerts(events: DataFrame, hours: int = 24, factor: float = 2.0) -> Da
 def refresh_alerts(spark: SparkSession, batch: DataFrame, events_path: str, events_schema: T.StructType, root: str) -> None:
     """Work out the alerts of the days that new events can change; replaying a batch changes nothing."""
     month = lambda moment: F.trunc(moment, "MM")
-    reports = size_reports(batch).select(F.explode(F.array("event_date", F.date_add("event_date", 1))).alias("day"))
+    day = F.to_date("event_time")
+    reports = size_reports(batch).select(F.explode(F.array(day, F.date_add(day, 1))).alias("day"))
     changed = distinct_values(reports.select(month(F.col("day")).alias("month")), "month")
     if not changed:
         return
-    day = F.col("event_date")  # the last day of the month before counts too
-    events = table_batch_scan(spark, events_path, events_schema).where(month(day).isin(changed) | month(F.date_add(day, 1)).isin(changed))
+    before = {(first - dt.timedelta(days=1)).replace(day=1) for first in changed}  # the last day of the month before counts too
+    events = partition_scoped(table_batch_scan(spark, events_path, events_schema), "event_month", list(before.union(changed)))
+    events = events.where(month(day).isin(changed) | month(F.date_add(day, 1)).isin(changed))
     alerts = growth_alerts(events).withColumn("event_month", month(F.col("event_time"))).where(F.col("event_month").isin(changed))
     replace_partitions(spark, alerts, f"{root}/data", f"{root}/staging", ALERT_SCHEMA, "event_month",
                        prepare=lambda d: d.repartitionByRange("event_month", "fod_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinderlake import storage
 from cinderlake.functions.text import trim_ws
 from cinderlake.operators.dedup import first_per_key
+from cinderlake.operators.joins import partition_scoped
 from cinderlake.sources.files import table_batch_scan, table_stream_scan
 from cinderlake.sources.tables import load_table
 from cinderlake.streaming.catalog import register_table
@@ -141,9 +142,13 @@ def archive_upsert(spark: SparkSession, batch: DataFrame, path: str, staging_roo
 
 
 def archive_upsert_job(spark: SparkSession, source_dir: str, schema, path: str, checkpoint: str,
-                       staging_root: str, max_files_per_trigger: int | None = 1,
+                       staging_root: str, max_files_per_trigger: int | None = None,
                        timeout_s: float | None = None) -> None:
-    """Stream arriving snapshot files and upsert each micro-batch into the archive."""
+    """Stream arriving snapshot files and upsert each micro-batch into the archive.
+
+    Every batch rewrites the buckets it touches, mostly all of them. So a run takes all
+    waiting files as one batch, unless ``max_files_per_trigger`` says otherwise.
+    """
     stream = table_stream_scan(spark, source_dir, schema, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -203,47 +208,49 @@ def split_log_by_event_type(spark: SparkSession, log: DataFrame, root: str, data
                                            F.count_distinct("fod_id").cast("bigint").alias("fires"))
 
 
-def event_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", F.to_date("event_time"))
+def event_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("event_month", F.trunc(F.to_date("event_time"), "MM"))
 
 
 def log_dedup_batch(spark: SparkSession, batch: DataFrame, events_path: str, counts_path: str,
                     counts_staging: str, schema) -> None:
-    """Store the batch's unseen events, then refresh the counts of the event days it touched.
+    """Store the batch's unseen events, then refresh the counts of the event months it touched.
 
-    The event table is partitioned by event day; copies of an event share its
-    day, so the anti-join reads only the touched days. Counts are recomputed
-    from the stored events of those days, so a replayed batch changes nothing.
+    The event table is partitioned by event month; copies of an event share its
+    month, so the anti-join reads only the touched months. A few late events reach
+    days all over the past, so a partition for each day would gather thousands of tiny
+    files with every batch. Counts are recomputed from the stored events of those
+    months, so a replayed batch changes nothing.
     """
-    first = first_per_key(event_date(batch), ["log_id"], ["received_at"]).persist()
+    first = first_per_key(event_month(batch), ["log_id"], ["received_at"]).persist()
     try:
-        days = distinct_values(first, "event_date")
-        if not days and first.isEmpty():
+        months = distinct_values(first, "event_month")
+        if not months:
             return
-        insert_if_absent(spark, first, events_path, ["log_id"], schema, partition_col="event_date",
+        insert_if_absent(spark, first, events_path, ["log_id"], schema, partition_col="event_month",
                          spread_cols=["log_id"])
-        from cinderlake.operators.joins import partition_scoped
-
-        stored = partition_scoped(spark.read.schema(schema).parquet(events_path), "event_date", days)
-        counts = stored.groupBy("event_date", "event_type").agg(F.count(F.lit(1)).cast("bigint").alias("events"))
-        replace_partitions(spark, counts, counts_path, counts_staging, counts.schema, "event_date",
-                           prepare=lambda d: d.repartition("event_date"))
+        stored = partition_scoped(spark.read.schema(schema).parquet(events_path), "event_month", months)
+        counts = stored.groupBy("event_month", F.to_date("event_time").alias("event_date"), "event_type").agg(
+            F.count(F.lit(1)).cast("bigint").alias("events"))
+        replace_partitions(spark, counts, counts_path, counts_staging, counts.schema, "event_month",
+                           prepare=lambda d: d.repartition("event_month"))
     finally:
         first.unpersist()
 
 
 def log_ingest_job(spark: SparkSession, source_dir: str, source_schema, root: str,
-                   max_files_per_trigger: int | None = 1, timeout_s: float | None = None) -> dict:
+                   max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> dict:
     """Stream the incident log: each event stored once, first arrival winning, none dropped for lateness.
 
     No watermark and no streaming state: the stored events are the memory of
-    what was seen, so deduplication covers all history. Returns the paths of
-    the event and count tables.
+    what was seen, so deduplication covers all history. Every batch looks up its events
+    there, so a run takes all waiting files as one batch, unless ``max_files_per_trigger``
+    says otherwise. Returns the paths of the event and count tables.
     """
     paths = {"events": f"{root}/events/data", "counts": f"{root}/event_counts/data",
              "checkpoint": f"{root}/events/checkpoint", "staging": f"{root}/event_counts/staging"}
     stream = table_stream_scan(spark, source_dir, source_schema, max_files_per_trigger).select(*LOG_COLUMNS)
-    schema = event_date(spark.createDataFrame([], source_schema).select(*LOG_COLUMNS)).schema
+    schema = event_month(spark.createDataFrame([], source_schema).select(*LOG_COLUMNS)).schema
 
     def process(batch: DataFrame, batch_id: int) -> None:
         log_dedup_batch(spark, batch, paths["events"], paths["counts"], paths["staging"], schema)

@@ -6,6 +6,7 @@ import statistics
 import numpy as np
 import pytest
 
+from cinderlake import storage
 from cinderlake.operators.medians import median_of_counts
 from cinderlake.plans.growth_alerts import growth_alerts_job, read_alerts
 from cinderlake.plans.incidents import log_ingest_job
@@ -56,6 +57,20 @@ def test_alerts_do_not_depend_on_the_order_of_arrival(spark, tmp_path, seed):
     assert len(found) == len(set(found)) and set(found) == expected(rows) and {1001, 1003} <= {r[0] for r in found}
 
 
+def test_late_events_reach_few_partitions_in_one_batch(spark, tmp_path):
+    source, root = str(tmp_path / "arrivals"), str(tmp_path / "log")
+    rows = [event(k, k, "contained", 24 * k) for k in range(59)] + [event(100, 1, "out", None), event(3, 3, "contained", 72)]
+    for part in (rows[:30], rows[20:]):
+        spark.createDataFrame(part, LOG).coalesce(1).write.mode("append").parquet(source)
+    paths = log_ingest_job(spark, source, spark.createDataFrame([], LOG).schema, root)
+    assert len(storage.list_dirs(spark, paths["events"])) == 3  # July, August and events without a time
+    assert len(storage.list_dirs(spark, paths["counts"])) == 3
+    assert len([f for f in storage.list_files(spark, f"{paths['checkpoint']}/commits") if "." not in f.rsplit("/", 1)[-1]]) == 1
+    counts = {(r.event_date, r.event_type): r.events for r in spark.read.parquet(paths["counts"]).collect()}
+    days = {((START + dt.timedelta(days=k)).date(), "contained"): 1 for k in range(59)}
+    assert counts == days | {(None, "out"): 1}
+
+
 def test_medians(spark):
     rng = np.random.default_rng(5)
     values = {f"k{n}": (rng.normal(0, 3, n).round(1) + 0.0).tolist() for n in (1, 2, 3, 10, 101, 400)} | {"wide": [-1e6, 5.0], "same": [2.5] * 8}
