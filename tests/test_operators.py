@@ -1,12 +1,13 @@
 import datetime as dt
 import random
+import time
 
 from pyspark.sql import functions as F
 
 from cinderlake.operators.dedup import dedup_by_key, first_per_key
 from cinderlake.operators.graph import connected_components
 from cinderlake.operators.hierarchy import walk_to_root
-from cinderlake.operators.joins import null_safe_anti_join
+from cinderlake.operators.joins import null_safe_anti_join, partition_scoped
 from cinderlake.plans import schemas as S
 from cinderlake.plans.clusters import REACH, fire_cluster_components, proximity_edges
 
@@ -91,3 +92,14 @@ def test_clusters_send_no_table_whole_to_every_task(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
     assert {r.FireID: (r.cluster_id, r.cluster_size) for r in found.collect()} == {"0": ("0", 3), "1": ("0", 3), "2": ("0", 3), "9": ("9", 1)}
+
+
+def test_thousands_of_dates_select_their_partitions_quickly(spark):
+    first = dt.date(2000, 1, 1)
+    days = spark.range(6000).selectExpr("date_add(DATE'1999-12-31', CAST(id AS INT)) AS day").unionByName(
+        spark.createDataFrame([(None,)], "day date"))
+    wanted = [first + dt.timedelta(days=i) for i in range(0, 10_000, 2)]
+    began = time.monotonic()
+    found = partition_scoped(days, "day", wanted), partition_scoped(days, "day", [*wanted, None])
+    assert time.monotonic() - began < 8
+    assert [f.count() for f in found] == [3000, 3001]
