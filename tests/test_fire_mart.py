@@ -137,3 +137,10 @@ def test_lookback_then_full_run(spark, layout):
     days = [r[0] for r in M.read_bronze(spark, layout).groupBy("ExtractionDate").count().orderBy("ExtractionDate")
             .select("count").collect()]
     assert days == [2, 2]
+
+
+def test_years_and_days_are_parsed_once_for_all_that_use_them(spark):
+    bronze = spark.range(1).selectExpr(*[f"CAST(id AS STRING) AS {c}" for c in S.BRONZE_COLUMNS])
+    rows = M.silver_candidates(M.loadable_rows(bronze))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("regexp_extract(") <= 6, plan  # three fields, for the rows and for their filter
