@@ -61,3 +61,9 @@ def test_rollover_moves_a_repaired_fire_s_containment_past_new_year(spark):
     bronze = spark.createDataFrame([tuple(row.get(c) for c in S.BRONZE_COLUMNS)], S.BRONZE_SCHEMA)
     ends = [M.loadable_rows(bronze, rollover=r, repair=True).first().ContDate for r in (False, True)]
     assert ends == [D(2005, 1, 2), D(2006, 1, 2)]
+
+
+def test_repaired_fields_are_parsed_once_for_all_that_use_them(spark):
+    bronze = spark.range(1).selectExpr(*[f"CAST(id AS STRING) AS {c}" for c in S.BRONZE_COLUMNS])
+    plan = M.silver_candidates(M.loadable_rows(bronze, repair=True))._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("[+-]?[0-9]+") <= 9, plan  # three numbers, for the rows and for two filters
