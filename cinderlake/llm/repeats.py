@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinderlake.llm.windows import prefix_sums, runs, span_hash, word_symbols
+from cinderlake.session import checkpointed
 
 #: A window range in one number: first window, number of windows, and whether the document had it before.
 _SIZE, _START = 2, 1024
@@ -95,7 +96,7 @@ def repeated_windows(docs: DataFrame, words: bool, width: int, gram: int, settle
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     every = docs.mapInArrow(scan, "anchor long, content long, doc_id long, place long")
     common = every.groupBy("anchor").count().where("count > 1").select(flipped("anchor"))
-    near = every.select("*", flipped("anchor")).join(common, "key", "left_semi").drop("key").checkpoint()
+    near = checkpointed(every.select("*", flipped("anchor")).join(common, "key", "left_semi").drop("key"))
 
     kinds = near.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first"),
@@ -137,8 +138,8 @@ def repeated_windows(docs: DataFrame, words: bool, width: int, gram: int, settle
                     rows = [[] for _ in names]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k == 5 else pa.int64()) for k, c in enumerate(rows)], names)
 
-    slices = docs.join(wanted, "doc_id").mapInArrow(
-        cut, "anchor long, other long, doc_id long, place long, copies long, slice binary").checkpoint()
+    slices = checkpointed(docs.join(wanted, "doc_id").mapInArrow(
+        cut, "anchor long, other long, doc_id long, place long, copies long, slice binary"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Settle the slices in blocks that hold all slices of each of their anchors."""
