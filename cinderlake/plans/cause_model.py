@@ -10,6 +10,9 @@ fires can be scored later.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -22,6 +25,9 @@ from cinderlake.functions.text import trim_ws
 CATEGORICAL = ["state", "size_class"]
 NUMERIC = ["fire_year", "discovery_doy", "cont_doy", "log_size", "lat", "lon", "month", "duration", "records"]
 
+#: Fires that one training task may hold. Boosting passes over them a hundred times, so each task should have work to do.
+FIRES_PER_TASK = 250_000
+
 
 def silver_profile(silver: DataFrame) -> DataFrame:
     """Place, season and duration of each fire id, over its silver rows."""
@@ -69,10 +75,16 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
                     "p_natural")
 
 
+def in_few_tasks(fires: DataFrame) -> DataFrame:
+    """``fires`` in as many tasks as the cluster runs at once, or more if there are many fires."""
+    return fires.coalesce(max(fires.sparkSession.sparkContext.defaultParallelism, math.ceil(fires.count() / FIRES_PER_TASK)))
+
+
 def cause_classifier(attributes: DataFrame, silver: DataFrame, causes: DataFrame, model_path: str) -> DataFrame:
     """Train on non-held-out fires, save the model, score the held-out ones."""
-    data = labelled(cause_features(attributes, silver), causes).persist()
-    model = fit(data.where(~is_test()))
+    # on disk: training keeps a compact copy of its own, which needs the memory
+    data = labelled(cause_features(attributes, silver), causes).persist(StorageLevel.DISK_ONLY)
+    model = fit(in_few_tasks(data.where(~is_test())))
     model.write().overwrite().save(model_path)
     return score(PipelineModel.load(model_path), data.where(is_test()))
 

@@ -27,3 +27,16 @@ def test_share_uses_the_saved_model_for_every_row(spark, tmp_path):
     assert first == again
     assert first["2022-10-01"][0] == 2 and first["2022-10-01"][1] > 0.8
     assert first["2022-10-02"][0] == 1 and first["2022-10-02"][1] < 0.2
+
+
+def test_training_takes_few_tasks_however_many_parts_the_joins_leave(spark):
+    # Boosting makes a hundred passes: with 60 parts for 1,000 fires, nearly all of the time went to starting tasks.
+    fires = spark.range(1000).withColumnRenamed("id", "FOD_ID").repartition(60).persist()
+    together = C.in_few_tasks(fires)
+    assert together.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.FOD_ID for r in together.collect()) == list(range(1000))
+
+
+def test_many_fires_are_trained_on_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(C, "FIRES_PER_TASK", 50)
+    assert C.in_few_tasks(spark.range(1000).repartition(60)).rdd.getNumPartitions() == 20
